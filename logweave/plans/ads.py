@@ -304,3 +304,15 @@ def job_orphan_report(tracking: DataFrame, jobs: DataFrame) -> DataFrame:
 
 def job_orphan_report_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job_orphan_report(read_table(spark, tables_dir, "tracking"), read_table(spark, tables_dir, "jobs"))
+
+
+def jobs_dimension(spark: SparkSession, url: str, table: str = "job", quote: str = "", num_partitions: int = 8,
+                   properties=None) -> DataFrame:
+    """The job dimension through an aliased subquery run by the database, read in parallel
+    ranges of job id: job_id, company_id, group_id, campaign_id."""
+    from logweave.sources.jdbc import read_query
+    def q(name: str) -> str:
+        return f"{quote}{name}{quote}"
+    query = (f"SELECT {q('id')} AS {q('job_id')}, {q('company_id')}, {q('group_id')}, {q('campaign_id')} "
+             f"FROM {table}")
+    return read_query(spark, url, query, "jobs_dim", q("job_id"), num_partitions, properties)

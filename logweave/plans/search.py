@@ -298,3 +298,24 @@ def search_log_compaction(search: DataFrame) -> DataFrame:
 
 def search_log_compaction_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search_log_compaction(read_table(spark, tables_dir, "search_log"))
+
+
+def approx_daily_searchers(search: DataFrame) -> DataFrame:
+    """Approximate distinct searching users per log_day (theta sketch; exact for small days)."""
+    from logweave.operators.sketches import approx_distinct
+    return search.groupBy("log_day").agg(approx_distinct(F.col("user_id")).alias("users_approx"))
+
+
+def approx_daily_searchers_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx_daily_searchers(read_table(spark, tables_dir, "search_log"))
+
+
+def keyword_heavy_hitters(search: DataFrame, min_share: float = 0.005, periods=DEFAULT_PERIODS) -> DataFrame:
+    """Keywords with at least ``min_share`` of their period's searches (NULL keywords dropped)."""
+    from logweave.operators.sketches import heavy_hitters
+    rows = with_period(search.filter(F.col("keyword").isNotNull()), periods).select("period", "keyword")
+    return heavy_hitters(rows, ["period"], "keyword", min_share, "count_approx")
+
+
+def approx_keyword_heavy_hitters_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return keyword_heavy_hitters(read_table(spark, tables_dir, "search_log"))

@@ -91,6 +91,13 @@ def load_viewing_summary(spark: SparkSession, json_root: str, first_day: str, la
     return result
 
 
+def write_flat_view_rows(rows: DataFrame, bad_lines: DataFrame, path: str) -> None:
+    """Write ingested viewing rows partitioned by log_date (a rerun replaces the same days) and
+    the malformed lines, with their file names, under ``<path>/_quarantine``."""
+    overwrite_partitions(rows, path, ["log_date"])
+    bad_lines.write.mode("overwrite").parquet(f"{path.rstrip('/')}/_quarantine")
+
+
 def viewing_daily_category_totals(rows: DataFrame) -> DataFrame:
     """Per day and category: total watch time, rows and distinct contracts."""
     return (categorized_rows(rows).groupBy("log_date", "category")
