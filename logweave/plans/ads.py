@@ -316,3 +316,46 @@ def jobs_dimension(spark: SparkSession, url: str, table: str = "job", quote: str
     query = (f"SELECT {q('id')} AS {q('job_id')}, {q('company_id')}, {q('group_id')}, {q('campaign_id')} "
              f"FROM {table}")
     return read_query(spark, url, query, "jobs_dim", q("job_id"), num_partitions, properties)
+
+
+def incremental_ad_fact(spark: SparkSession, landing: str, schema, jobs: DataFrame, state_path: str,
+                        max_files_per_trigger: int = 1) -> None:
+    """Bring the warehouse fact up to date with tracking files that landed since the last run.
+
+    * Progress: the tracking files are read with a file stream and an ``availableNow``
+      trigger, so the checkpoint remembers which files were processed; a rerun only picks up
+      new files, and a stopped run resumes from its last committed batch.
+    * Rows seen so far: each batch's funnel rows are kept under ``<state>/seen``,
+      partitioned by day and batch id; a replayed batch overwrites its own partitions.
+    * Upsert: the six-key groups touched by a batch are recomputed from every seen row of
+      their days and written to ``<state>/fact`` keyed by the six keys (NULL matching NULL).
+    """
+    from logweave.sources.tables import ChangelogTable
+    from logweave.streaming.common import file_stream, run_until_caught_up
+    seen_path = f"{state_path}/seen"
+    fact = ChangelogTable(spark, f"{state_path}/fact", GRAIN)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = funnel_events(batch).select(*GRAIN, "custom_track", "bid").withColumn("batch_id", F.lit(batch_id))
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy("dates", "batch_id").parquet(seen_path)
+        touched_days = [r[0] for r in rows.select("dates").distinct().collect()]
+        if not touched_days:
+            return
+        seen = spark.read.parquet(seen_path).filter(F.col("dates").isin(touched_days))
+        touched = rows.select(*GRAIN).distinct()
+        cond = None
+        for k in GRAIN:
+            c = seen[k].eqNullSafe(touched[k])
+            cond = c if cond is None else cond & c
+        regrouped = seen.join(touched, cond, "left_semi")
+        funnel = _finish_funnel(regrouped.groupBy(*GRAIN).agg(*_funnel_aggregates()), GRAIN)
+        fact.upsert(ad_fact_table(funnel, jobs), batch_id)
+
+    stream = file_stream(spark, "parquet", landing, schema, max_files_per_trigger)
+    run_until_caught_up(stream.writeStream.foreachBatch(handle), f"{state_path}/checkpoint")
+
+
+def read_incremental_ad_fact(spark: SparkSession, state_path: str) -> DataFrame:
+    from logweave.sources.tables import ChangelogTable
+    return ChangelogTable(spark, f"{state_path}/fact", GRAIN).current().select(*FACT_COLUMNS)

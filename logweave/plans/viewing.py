@@ -189,3 +189,31 @@ def watch_quantiles(rows: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 def watch_quantiles_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return watch_quantiles(flatten_view_log(read_table(spark, tables_dir, "view_log")))
+
+
+def merge_viewing_summary(spark: SparkSession, rows: DataFrame, first_day: str, last_day: str,
+                          table_path: str) -> None:
+    """Rerun-safe load of one day range into the warehouse summary at ``table_path``.
+
+    The daily rows (contract, date, category durations, most_watch) live in ``<table>/daily``,
+    partitioned by date: loading a range overwrites exactly its days, so a repeated or resumed
+    load leaves the same rows. Active days depend on every stored day of a contract, so after
+    each load ``<table>/active_days`` (one row per contract) is rebuilt from the daily rows'
+    (contract, date) columns alone, a narrow scan; ``read_merged_summary`` joins the two.
+    """
+    daily = daily_category_durations(categorized_rows(in_day_range(rows, first_day, last_day)))
+    overwrite_partitions(daily, f"{table_path}/daily", ["date"])
+    stored = spark.read.schema(DAILY_SUMMARY_DDL).parquet(f"{table_path}/daily")
+    active = stored.groupBy("contract").agg(F.count(F.lit(1)).alias("active_days"))
+    active.write.mode("overwrite").parquet(f"{table_path}/active_days")
+
+
+# stored daily rows; explicit so the date partition is read back as yyyyMMdd text
+DAILY_SUMMARY_DDL = ("contract string, " + ", ".join(f"{c} bigint" for c in CATEGORY_COLUMNS)
+                     + ", most_watch string, date string")
+
+
+def read_merged_summary(spark: SparkSession, table_path: str) -> DataFrame:
+    daily = spark.read.schema(DAILY_SUMMARY_DDL).parquet(f"{table_path}/daily")
+    active = spark.read.parquet(f"{table_path}/active_days")
+    return daily.join(active, "contract").select("contract", "date", *CATEGORY_COLUMNS, "most_watch", "active_days")
