@@ -319,3 +319,43 @@ def keyword_heavy_hitters(search: DataFrame, min_share: float = 0.005, periods=D
 
 def approx_keyword_heavy_hitters_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keyword_heavy_hitters(read_table(spark, tables_dir, "search_log"))
+
+
+def period_user_features(search: DataFrame, test_account: DataFrame, periods=DEFAULT_PERIODS) -> DataFrame:
+    """(period, user_id, features) for every non-test user with searches in a period."""
+    from logweave.operators.classify import token_features
+    excluded = test_account.select("user_id").filter(F.col("user_id").isNotNull()).distinct()
+    rows = (with_period(search.filter(F.col("user_id").isNotNull()), periods)
+            .join(broadcast_if_small(excluded, MAX_EXCLUDED_ACCOUNTS), "user_id", "left_anti"))
+    users = rows.select("period", "user_id").distinct()
+    feats = token_features(rows.filter(F.col("keyword").isNotNull()), ["period", "user_id"], "keyword")
+    # users whose searches hold no token still get an all-zero vector
+    from pyspark.ml.functions import array_to_vector
+    from logweave.operators.classify import FEATURE_DIMS
+    zero = array_to_vector(F.array_repeat(F.lit(0.0), FEATURE_DIMS))
+    return users.join(feats, ["period", "user_id"], "left").select(
+        "period", "user_id", F.coalesce(F.col("features"), zero).alias("features"))
+
+
+def search_label_classifier(search: DataFrame, user_label: DataFrame, test_account: DataFrame,
+                            periods=DEFAULT_PERIODS) -> DataFrame:
+    """Predicted interest label, with confidence, for every unlabeled searching user in each
+    period; one Naive Bayes model per period, trained on the users with a resolved label."""
+    from logweave.operators.classify import train_and_predict
+    feats = period_user_features(search, test_account, periods)
+    labels = resolved_labels(user_label).select("period", "user_id", "label")
+    labeled = feats.join(labels, ["period", "user_id"])
+    unlabeled = feats.join(labels, ["period", "user_id"], "left_anti")
+    out = None
+    for p in sorted(periods):
+        scored = train_and_predict(labeled.filter(F.col("period") == p), unlabeled.filter(F.col("period") == p),
+                                   "label")
+        part = scored.select("period", "user_id", "predicted_label", "confidence")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def search_label_classifier_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return search_label_classifier(read_table(spark, tables_dir, "search_log"),
+                                   read_table(spark, tables_dir, "user_label"),
+                                   read_table(spark, tables_dir, "test_account"))

@@ -217,3 +217,40 @@ def read_merged_summary(spark: SparkSession, table_path: str) -> DataFrame:
     daily = spark.read.schema(DAILY_SUMMARY_DDL).parquet(f"{table_path}/daily")
     active = spark.read.parquet(f"{table_path}/active_days")
     return daily.join(active, "contract").select("contract", "date", *CATEGORY_COLUMNS, "most_watch", "active_days")
+
+
+def household_components(rows: DataFrame) -> DataFrame:
+    """Contracts grouped into households: connected through shared device addresses (Mac).
+    household is the smallest contract of the component; size its number of contracts."""
+    from logweave.operators.graph import components_by_shared_key
+    valid = rows.filter(F.col("contract").isNotNull() & (F.col("contract") != SENTINEL_CONTRACT))
+    pairs = valid.select("contract", "mac")
+    comp = components_by_shared_key(pairs, "contract", "mac")
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return comp.join(sizes, "component").select("contract", F.col("component").alias("household"), "size")
+
+
+def household_components_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return household_components(flatten_view_log(read_table(spark, tables_dir, "view_log")))
+
+
+SHARE_COLUMNS = [f"{c}_share" for c in CATEGORY_COLUMNS]
+
+
+def viewing_taste_shares(profile: DataFrame) -> DataFrame:
+    """Per contract with positive total watch time: each category's share of it (NULL as 0)."""
+    pos = profile.filter(F.col("total_duration") > 0)
+    return pos.select("contract", *[(F.coalesce(F.col(c), F.lit(0)) / F.col("total_duration")).alias(s)
+                                    for c, s in zip(CATEGORY_COLUMNS, SHARE_COLUMNS)])
+
+
+def contract_viewing_segments(rows: DataFrame, k: int = 5) -> DataFrame:
+    """Five viewing-taste segments by k-means on category shares, with each contract's distance
+    to its segment centroid."""
+    from logweave.operators.clustering import kmeans_segments
+    shares = viewing_taste_shares(viewing_contract_profile(rows))
+    return kmeans_segments(shares, "contract", SHARE_COLUMNS, k)
+
+
+def contract_viewing_segments_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return contract_viewing_segments(flatten_view_log(read_table(spark, tables_dir, "view_log")))
