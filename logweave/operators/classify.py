@@ -30,7 +30,7 @@ def token_features(rows: DataFrame, keys: Sequence[str], text: str, dims: int =
     return per_key.select(*keys, array_to_vector(dense).alias("features"))
 
 
-def train_and_predict(train: DataFrame, score: DataFrame, label: str, smoothing: float = 1.0) -> DataFrame:
+def train_and_predict(train: DataFrame, score: DataFrame, label: str, smoothing: float = 0.1) -> DataFrame:
     """Fit Naive Bayes on ``train`` (features, label) and score ``score``: adds
     ``predicted_label`` and ``confidence`` (the top class probability)."""
     indexer = StringIndexer(inputCol=label, outputCol="__y").fit(train)
