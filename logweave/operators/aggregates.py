@@ -67,3 +67,12 @@ def expand_copies(df: DataFrame, count_col: str, copy_col: str = "copy", chunk:
     stop = F.least(F.col(count_col), start + chunk - 1)
     return (chunked.withColumn(copy_col, F.explode(F.sequence(start, stop)))
             .drop("__chunk"))
+
+
+def count_rows(df: DataFrame, name: str = "count") -> DataFrame:
+    return df.agg(F.count(F.lit(1)).alias(name))
+
+
+def sum_column(df: DataFrame, column: str, name: str = "sum") -> DataFrame:
+    """Associative sum, partial per task before one final merge."""
+    return df.agg(F.sum(column).alias(name))

@@ -38,3 +38,26 @@ def filter_shorter_than(df: DataFrame, column: str, length: int) -> DataFrame:
 
 def rename_columns(df: DataFrame, names: Mapping[str, str]) -> DataFrame:
     return df.withColumnsRenamed(dict(names))
+
+
+def map_pair(df: DataFrame, column: str, factor: int = 2, name: str = "doubled") -> DataFrame:
+    """Each value with ``factor`` times itself, as a pair of columns."""
+    return df.select(F.col(column), (F.col(column) * factor).alias(name))
+
+
+def first_rows(df: DataFrame, order: Sequence[str], n: int = 1) -> DataFrame:
+    """The first ``n`` rows by an explicit order (a position column for input order). Each task
+    keeps at most ``n`` rows before the final merge."""
+    return df.orderBy(*order).limit(n)
+
+
+def sql_over_frames(query: str, **frames: DataFrame) -> DataFrame:
+    """Run aggregate SQL over DataFrames named in the query as ``{name}`` placeholders."""
+    spark = next(iter(frames.values())).sparkSession
+    return spark.sql(query, **frames)
+
+
+def literal_table(spark, rows: list, schema: str, slices: int | None = None) -> DataFrame:
+    """A small table from literal rows (possibly none) with an explicit schema."""
+    df = spark.createDataFrame(rows, schema)
+    return df.repartition(slices) if slices else df

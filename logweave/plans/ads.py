@@ -143,6 +143,10 @@ def funnel_by_kind_joined(tracking: DataFrame) -> DataFrame:
     return full_outer_fold(parts, GRAIN).select(*GRAIN, *FUNNEL_MEASURES)
 
 
+def ad_funnel_join_chain_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return funnel_by_kind_joined(read_table(spark, tables_dir, "tracking"))
+
+
 def hourly_click_stats(tracking: DataFrame) -> DataFrame:
     """Mean bid, spend and clicks per hour and placement, click rows only."""
     return hourly_ad_funnel(tracking.filter(F.col("custom_track") == "click")).select(
@@ -210,7 +214,12 @@ def tracking_quarantine(tracking: DataFrame, jobs: DataFrame) -> DataFrame:
 
 
 def tracking_quarantine_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tracking_quarantine(read_table(spark, tables_dir, "tracking"), read_table(spark, tables_dir, "jobs"))
+    """Splits the log into clean and quarantine tables, then returns every row's verdict."""
+    from logweave.session import output_dir
+    base = output_dir(spark, "tracking_validation", tables_dir)
+    split_tracking(spark, read_table(spark, tables_dir, "tracking"), read_table(spark, tables_dir, "jobs"),
+                   f"{base}/clean", f"{base}/quarantine", f"{base}/checked")
+    return spark.read.parquet(f"{base}/checked").select("create_time", "custom_track", "job_id", "reason", "accepted")
 
 
 def split_tracking(spark: SparkSession, tracking: DataFrame, jobs: DataFrame, clean_path: str,

@@ -91,16 +91,24 @@ def search_interest_shift(search: DataFrame, test_account: DataFrame, user_label
                           periods=DEFAULT_PERIODS) -> DataFrame:
     """Per user who searched in both periods (test accounts excluded): top keyword, resolved
     label, change flag and transition label for period 1 (t6) and period 2 (t7)."""
-    tops = top_keyword_per_user_period(search, periods)
-    both = (tops.groupBy("user_id")
-            .agg(F.max(F.when(F.col("period") == 1, F.col("keyword"))).alias("key_word_t6"),
-                 F.max(F.when(F.col("period") == 2, F.col("keyword"))).alias("key_word_t7"))
-            .filter(F.col("key_word_t6").isNotNull() & F.col("key_word_t7").isNotNull()))
+    # One aggregate per side, keyed by user: each period's best (count desc, keyword asc) and
+    # each period's best (priority, label) are min(struct) aggregates with a partial step, so
+    # the counted rows are shuffled once, by user, and the join is co-partitioned.
+    def best(period: int, order: Column, value: Column) -> Column:
+        return F.min(F.when(F.col("period") == period, F.struct(order.alias("o"), value.alias("v"))))
+
+    counts = keyword_counts(search, periods)
+    neg = -F.col("search_count")
+    both = (counts.groupBy("user_id")
+            .agg(best(1, neg, F.col("keyword")).alias("b1"), best(2, neg, F.col("keyword")).alias("b2"))
+            .filter(F.col("b1").isNotNull() & F.col("b2").isNotNull())
+            .select("user_id", F.col("b1.v").alias("key_word_t6"), F.col("b2.v").alias("key_word_t7")))
     excluded = test_account.select("user_id").filter(F.col("user_id").isNotNull()).distinct()
     both = both.join(broadcast_if_small(excluded, MAX_EXCLUDED_ACCOUNTS), "user_id", "left_anti")
-    labels = (resolved_labels(user_label).groupBy("user_id")
-              .agg(F.max(F.when(F.col("period") == 1, F.col("label"))).alias("category_t6"),
-                   F.max(F.when(F.col("period") == 2, F.col("label"))).alias("category_t7")))
+    rank = F.struct(F.col("priority"), F.col("label"))
+    labels = (user_label.groupBy("user_id")
+              .agg(best(1, rank, F.col("label")).alias("l1"), best(2, rank, F.col("label")).alias("l2"))
+              .select("user_id", F.col("l1.v").alias("category_t6"), F.col("l2.v").alias("category_t7")))
     out = both.join(labels, "user_id", "left")
     return out.select("user_id", "key_word_t6", "key_word_t7", "category_t6", "category_t7",
                       change_flag(F.col("category_t6"), F.col("category_t7")).alias("trending_type"),
@@ -296,8 +304,19 @@ def search_log_compaction(search: DataFrame) -> DataFrame:
     return search.dropDuplicates(["event_id"])
 
 
+def compact_search_log(search: DataFrame, path: str) -> None:
+    """Write the deduplicated rows partitioned by log_day, replacing only the days present, so
+    compacting days again leaves the same table."""
+    from logweave.sources.tables import overwrite_partitions
+    overwrite_partitions(search_log_compaction(search), path, ["log_day"])
+
+
 def search_log_compaction_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return search_log_compaction(read_table(spark, tables_dir, "search_log"))
+    from logweave.session import output_dir
+    path = output_dir(spark, "search_log_compacted", tables_dir)
+    search = read_table(spark, tables_dir, "search_log")
+    compact_search_log(search, path)
+    return spark.read.schema(search.schema).parquet(path).select(*search.columns)
 
 
 def approx_daily_searchers(search: DataFrame) -> DataFrame:

@@ -171,7 +171,11 @@ def write_view_log_dedupe(view_log: DataFrame, path: str) -> None:
 
 
 def view_log_dedupe_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return view_log_dedupe(read_table(spark, tables_dir, "view_log"))
+    from logweave.session import output_dir
+    path = output_dir(spark, "view_log_dedupe", tables_dir)
+    view_log = read_table(spark, tables_dir, "view_log")
+    write_view_log_dedupe(view_log, path)
+    return spark.read.schema(view_log.schema).parquet(path).select(*view_log.columns)
 
 
 def watch_quantiles(rows: DataFrame, accuracy: int = 10000) -> DataFrame:

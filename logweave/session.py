@@ -73,3 +73,11 @@ def local_path(path: str) -> str:
 def ensure_local_dir(path: str) -> str:
     os.makedirs(local_path(path), exist_ok=True)
     return path
+
+
+def output_dir(spark: SparkSession, job: str, source: str) -> str:
+    """A stable output folder for ``job`` over one input folder, under the shared folder: a
+    rerun over the same input writes to (and overwrites) the same place."""
+    import hashlib
+    tag = hashlib.sha1(source.encode()).hexdigest()[:10]
+    return shared_dir(spark, "outputs", f"{job}-{tag}")

@@ -137,3 +137,15 @@ def test_expand_copies(spark):
     df = spark.createDataFrame([("a", 3), ("b", 1), ("c", 25)], "v string, n long")
     got = expand_copies(df, "n", "copy", chunk=10).groupBy("v").agg(F.count("*"), F.max("copy")).collect()
     assert sorted(map(tuple, got)) == [("a", 3, 3), ("b", 1, 1), ("c", 25, 25)]
+
+
+def test_small_operators(spark):
+    from logweave.operators.aggregates import count_rows, sum_column
+    from logweave.operators.relational import first_rows, literal_table, map_pair, sql_over_frames
+    nums = literal_table(spark, [(i,) for i in range(1, 11)], "value long", slices=8)
+    assert sum_column(nums, "value").first()[0] == 55
+    assert count_rows(literal_table(spark, [], "value long")).first()[0] == 0
+    assert map_pair(nums, "value").filter("value = 3").first()[1] == 6
+    pos = literal_table(spark, [(i, v) for i, v in enumerate([1, 2, 3, 4, 5, 6])], "position int, value long", 3)
+    assert [r.value for r in first_rows(pos, ["position"], 2).collect()] == [1, 2]
+    assert sql_over_frames("SELECT sum(value) FROM {t}", t=nums).first()[0] == 55
