@@ -2,9 +2,9 @@
 
 Each user's keywords become a bag of hashed tokens. Token counts are aggregated per
 (user, hash bucket) with partial aggregation and gathered per user as at most ``dims`` bucket
-counts, so a user's feature vector is bounded no matter how many searches they made. The
-dense count vector is built on the JVM (``array_to_vector``), and a multinomial Naive Bayes
-model is trained in one distributed pass.
+counts, so a user's feature vector is bounded no matter how many searches they made. A small
+per-user function turns the (bucket, count) entries into a sparse vector, and a multinomial
+Naive Bayes model is trained in one distributed pass.
 """
 
 from __future__ import annotations
@@ -12,12 +12,23 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.ml.feature import StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-FEATURE_DIMS = 1024
+FEATURE_DIMS = 4096
+
+
+def sparse_counts(dims: int):
+    """Column function: sorted bucket indices and counts to a sparse vector (one call per user,
+    at most ``dims`` entries)."""
+    @F.udf(returnType=VectorUDT())
+    def to_vector(entries):
+        pairs = sorted((int(e[0]), float(e[1])) for e in (entries or []))
+        return SparseVector(dims, [p[0] for p in pairs], [p[1] for p in pairs])
+    return to_vector
 
 
 def token_features(rows: DataFrame, keys: Sequence[str], text: str, dims: int = FEATURE_DIMS) -> DataFrame:
@@ -25,9 +36,8 @@ def token_features(rows: DataFrame, keys: Sequence[str], text: str, dims: int =
     toks = rows.select(*keys, F.explode(F.split(F.lower(F.col(text)), " ", -1)).alias("t")).filter(F.col("t") != "")
     buckets = toks.select(*keys, F.pmod(F.xxhash64("t"), F.lit(dims)).cast("int").alias("b"))
     counts = buckets.groupBy(*keys, "b").agg(F.count(F.lit(1)).cast("double").alias("c"))
-    per_key = counts.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("b", "c"))).alias("m"))
-    dense = F.transform(F.sequence(F.lit(0), F.lit(dims - 1)), lambda i: F.coalesce(F.col("m")[i], F.lit(0.0)))
-    return per_key.select(*keys, array_to_vector(dense).alias("features"))
+    per_key = counts.groupBy(*keys).agg(F.collect_list(F.struct("b", "c")).alias("entries"))
+    return per_key.select(*keys, sparse_counts(dims)(F.col("entries")).alias("features"))
 
 
 def train_and_predict(train: DataFrame, score: DataFrame, label: str, smoothing: float = 0.1) -> DataFrame:

@@ -349,11 +349,10 @@ def period_user_features(search: DataFrame, test_account: DataFrame, periods=DEF
     users = rows.select("period", "user_id").distinct()
     feats = token_features(rows.filter(F.col("keyword").isNotNull()), ["period", "user_id"], "keyword")
     # users whose searches hold no token still get an all-zero vector
-    from pyspark.ml.functions import array_to_vector
-    from logweave.operators.classify import FEATURE_DIMS
-    zero = array_to_vector(F.array_repeat(F.lit(0.0), FEATURE_DIMS))
-    return users.join(feats, ["period", "user_id"], "left").select(
-        "period", "user_id", F.coalesce(F.col("features"), zero).alias("features"))
+    from logweave.operators.classify import FEATURE_DIMS, sparse_counts
+    zero = sparse_counts(FEATURE_DIMS)(F.array().cast("array<struct<b:int,c:double>>"))
+    return (users.join(feats, ["period", "user_id"], "left")
+            .select("period", "user_id", F.coalesce(F.col("features"), zero).alias("features")))
 
 
 def search_label_classifier(search: DataFrame, user_label: DataFrame, test_account: DataFrame,
@@ -361,7 +360,8 @@ def search_label_classifier(search: DataFrame, user_label: DataFrame, test_accou
     """Predicted interest label, with confidence, for every unlabeled searching user in each
     period; one Naive Bayes model per period, trained on the users with a resolved label."""
     from logweave.operators.classify import train_and_predict
-    feats = period_user_features(search, test_account, periods)
+    # features feed a label join, an anti join and several model passes: compute them once
+    feats = period_user_features(search, test_account, periods).checkpoint()
     labels = resolved_labels(user_label).select("period", "user_id", "label")
     labeled = feats.join(labels, ["period", "user_id"])
     unlabeled = feats.join(labels, ["period", "user_id"], "left_anti")

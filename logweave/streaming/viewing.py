@@ -22,11 +22,12 @@ def _day_rows(lines: DataFrame) -> DataFrame:
                          F.regexp_extract("file_name", r"(\d{8})\.json$", 1).alias("log_date"))
 
 
-def viewing_summary_stream(spark: SparkSession, landing: str, checkpoint: str, table: ChangelogTable) -> None:
+def viewing_summary_stream(spark: SparkSession, landing: str, checkpoint: str, table: ChangelogTable,
+                           files_per_batch: int = 8) -> None:
     """Each newly landed ``<yyyyMMdd>.json`` file is read once (the file source keeps the list of
-    processed files in the checkpoint); its whole day is summarised in the micro-batch and
-    upserted by (contract, date)."""
-    lines = (spark.readStream.format("text").option("maxFilesPerTrigger", "1").load(landing)
+    processed files in the checkpoint). A micro-batch takes whole files, so each day in it is
+    complete and is summarised and upserted by (contract, date)."""
+    lines = (spark.readStream.format("text").option("maxFilesPerTrigger", str(files_per_batch)).load(landing)
              .select(F.col("_metadata.file_name").alias("file_name"), "value"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
