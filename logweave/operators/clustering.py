@@ -36,7 +36,7 @@ def _assign(points: DataFrame, cols: Sequence[str], centres: list[list[float]])
 
 
 def kmeans_segments(points: DataFrame, id_col: str, cols: Sequence[str], k: int = 5,
-                    seeds: Sequence[int] = (1, 2, 3, 4, 5), max_polish_rounds: int = 50) -> DataFrame:
+                    seeds: Sequence[int] = (1, 2, 3), max_polish_rounds: int = 50) -> DataFrame:
     """(id, segment, distance) for every point, from the best of several k-means runs."""
     assembled = VectorAssembler(inputCols=list(cols), outputCol="__features").transform(points).cache()
     best_model, best_cost = None, None
