@@ -368,3 +368,15 @@ def incremental_ad_fact(spark: SparkSession, landing: str, schema, jobs: DataFra
 def read_incremental_ad_fact(spark: SparkSession, state_path: str) -> DataFrame:
     from logweave.sources.tables import ChangelogTable
     return ChangelogTable(spark, f"{state_path}/fact", GRAIN).current().select(*FACT_COLUMNS)
+
+
+def load_ad_fact(spark: SparkSession, tracking: DataFrame, dimension_url: str, warehouse_url: str,
+                 table: str = "events", properties=None, dimension_quote: str = "") -> DataFrame:
+    """The warehouse load: the job dimension read from the relational database, the funnel
+    enriched with it, and the fact rows appended to ``table`` in batches. Returns the rows."""
+    from logweave.sources.jdbc import append_table
+    dim = jobs_dimension(spark, dimension_url, quote=dimension_quote, properties=properties)
+    jobs = dim.select(F.col("job_id").alias("id"), "company_id")
+    fact = ad_fact_table(hourly_ad_funnel(tracking), jobs)
+    append_table(fact, warehouse_url, table, properties)
+    return fact
