@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm.words import Words, mix, sequence_hashes, words_of
+from logweave.llm.words import Words, mix, select_documents, sequence_hashes, texts_of, words_of
 from logweave.operators.graph import connected_components
 from logweave.session import shared_dir
 from logweave.sources.tables import read_table
@@ -163,12 +163,12 @@ def near_duplicate_components(documents: DataFrame, width: int = 5, percent: int
     Words are separated by ASCII white space and compared with A-Z in lower case. Two documents are
     linked when their sets of ``width``-word shingles have a Jaccard similarity of ``percent``
     hundredths or more; the component is named by its smallest doc_id, which alone is kept. Null
-    and empty texts have no shingle and stay alone. ``documents`` has a unique integer doc_id and text; other
-    columns are ignored. With the default bands a link at a similarity of 0.85 is missed with a
+    and empty texts have no shingle and stay alone. ``documents`` has an integer doc_id and text; rows that
+    share a doc_id stand or fall together, rows without one are left out, and other columns are ignored. With the default bands a link at a similarity of 0.85 is missed with a
     probability below one in a million, and of 0.8 below one in ten thousand.
     """
     shared_dir(documents.sparkSession)
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = texts_of(documents)
     sketches = texts.mapInArrow(
         _sketches(width, bands, bins_per_band),
         "doc_id long, n_bytes long, n_shingles long, set_a long, set_b long, bands array<long>").checkpoint()
@@ -199,6 +199,11 @@ def near_duplicate_components(documents: DataFrame, width: int = 5, percent: int
             .withColumn("kept", F.col("component_id") == F.col("doc_id")))
 
 
+def drop_near_duplicates(documents: DataFrame) -> DataFrame:
+    """One document of each component of five-word shingle sets at least 80 % alike, with its own columns."""
+    return select_documents(documents, near_duplicate_components(documents).filter("kept"))
+
+
 def near_duplicates_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Components of documents whose three-word shingle sets are at least 85 % alike."""
     return near_duplicate_components(read_table(spark, tables_dir, "documents"), width=3, percent=85)

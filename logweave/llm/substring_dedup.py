@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm.words import Words, sequence_hashes, split_small, words_of
+from logweave.llm.words import Words, sequence_hashes, split_small, texts_of, words_of
 from logweave.sources.tables import read_table
 
 WINDOW = 50
@@ -84,6 +84,8 @@ def _windows(window: int):
                 text = np.repeat(np.arange(len(part)), part.value_lengths().to_numpy(zero_copy_only=False))
                 text = np.repeat(text, n)
                 local = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(start, n)
+                fits = local + window <= words.counts[text]
+                text, local = text[fits], local[fits]
                 at = local + words.first[text]
                 yield pa.RecordBatch.from_arrays([
                     pa.array(ids[words.rows][text], pa.int64()), pa.array(local.astype(np.int32)),
@@ -103,8 +105,8 @@ def _cut(window: int):
                 if runs.is_valid and len(runs.values):
                     start, n = (runs.values.field(k).to_numpy() for k in (0, 1))
                     edges = np.zeros(len(words) + 1, np.int64)
-                    np.add.at(edges, start, 1)
-                    np.add.at(edges, start + n + window - 1, -1)
+                    np.add.at(edges, np.minimum(start, len(words)), 1)
+                    np.add.at(edges, np.minimum(start + n + window - 1, len(words)), -1)
                     words = [words[i] for i in np.flatnonzero(np.cumsum(edges[:-1]) == 0)]
                 n_removed.append(n_words[-1] - len(words))
                 kept.append(b" ".join(words).decode())
@@ -120,7 +122,7 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW, kmer: int = KME
     ``documents`` has a unique integer doc_id and text. Null and short texts have no window. Equal
     windows are found by 64-bit hashes of their anchor and their whole content together.
     """
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = texts_of(documents)
     edges = texts.mapInArrow(_graph_edges(window, kmer), _PATH)
     contents = edges.groupBy("anchor", "content").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     anchors = (contents.groupBy("anchor")
@@ -145,12 +147,12 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW, kmer: i
 
     Windows are judged on the given texts, not on what is left. Words are separated by ASCII white
     space and joined by one space. A null or empty text gives no words and an empty kept_text; a
-    text shorter than a window stays whole; repeats within one document stay. Other columns are
-    ignored.
+    text shorter than a window stays whole; repeats within one document stay. Rows that share a
+    doc_id lose the places found in any of them; rows without one are left out. Other columns are ignored.
     """
     runs = (repeated_windows(documents, window, kmer).groupBy("doc_id")
             .agg(F.collect_list(F.struct("start", "n")).alias("runs")))
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = texts_of(documents)
     return (texts.join(runs, "doc_id", "left").select("doc_id", "text", F.col("runs").cast(_RUNS).alias("runs"))
             .mapInArrow(_cut(window), "doc_id long, n_words long, n_removed long, kept_text string"))
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACES = b" \t\n\x0b\x0c\r"
@@ -128,3 +128,14 @@ def split_small(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[
     for batch in batches:
         for at in range(0, batch.num_rows, rows):
             yield batch.slice(at, rows)
+
+
+def texts_of(documents: DataFrame) -> DataFrame:
+    """The (doc_id, text) of documents, ids as long. Rows without an id are left out: no result could name them."""
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id is not null")
+
+
+def select_documents(documents: DataFrame, ids: DataFrame, listed: bool = True) -> DataFrame:
+    """The documents whose doc_id is in ``ids``, or with ``listed`` false those whose is not, with their own columns."""
+    ids = ids.select(F.col("doc_id").alias("_listed_id"))
+    return documents.join(ids, documents["doc_id"] == ids["_listed_id"], "left_semi" if listed else "left_anti")
