@@ -94,7 +94,7 @@ class WordTokenizer:
     special tokens are ordinary text.
     """
 
-    def __init__(self, path: str, cached_words: int = 1_000_000):
+    def __init__(self, path: str, cached_words: int = 400_000):
         from tokenizers import Tokenizer
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.library = Tokenizer.from_file(path)
