@@ -41,7 +41,7 @@ def split_mixed_date(text: Column) -> Column:
     day = F.when(three, F.when(year_first, third).otherwise(first))
     month = F.when(three, second)
     year = F.when(three, F.when(year_first, first).otherwise(third))
-    digits = day.rlike("^[0-9]+$") & month.rlike("^[0-9]+$") & year.rlike("^[0-9]+$")
+    digits = day.rlike(r"^[0-9]+\z") & month.rlike(r"^[0-9]+\z") & year.rlike(r"^[0-9]+\z")
     stamp = F.try_make_timestamp_ntz(year.cast("int"), month.cast("int"), day.cast("int"),
                                      F.lit(0), F.lit(0), F.lit(0))
     valid = F.when(digits & (F.length(year) <= 9) & (F.length(month) <= 9) & (F.length(day) <= 9),

@@ -10,12 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 
-def upper_text(text: Column) -> Column:
-    return F.upper(text)
-
-
-def lower_text(text: Column) -> Column:
-    return F.lower(text)
+def simple_lower(text: Column) -> Column:
+    """Lower case character by character. Full lower case would turn one character into two for a
+    dotted capital I, and pick a capital sigma's form by its place in the word."""
+    return F.lower(F.translate(text, "\u0130\u03a3", "i\u03c3"))
 
 
 def split_on_space(text: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 # 100 ns intervals between 1582-10-15 (Gregorian reform, UUID epoch) and 1970-01-01
 UUID_EPOCH_OFFSET_TICKS = 122192928000000000
 
-CANONICAL_V1 = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-1[0-9a-fA-F]{3}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+CANONICAL_V1 = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-1[0-9a-fA-F]{3}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000

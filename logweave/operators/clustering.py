@@ -36,7 +36,7 @@ def _assign(points: DataFrame, cols: Sequence[str], centres: list[list[float]])
 
 
 def kmeans_segments(points: DataFrame, id_col: str, cols: Sequence[str], k: int = 5,
-                    seeds: Sequence[int] = (1, 2, 3), max_polish_rounds: int = 50) -> DataFrame:
+                    seeds: Sequence[int] = (1, 2, 3, 4, 5)) -> DataFrame:
     """(id, segment, distance) for every point, from the best of several k-means runs."""
     assembled = VectorAssembler(inputCols=list(cols), outputCol="__features").transform(points).cache()
     best_model, best_cost = None, None
@@ -47,17 +47,13 @@ def kmeans_segments(points: DataFrame, id_col: str, cols: Sequence[str], k: int
             best_model, best_cost = model, cost
     assembled.unpersist()
     centres = [list(map(float, c)) for c in best_model.clusterCenters()]
-    base = points.select(id_col, *cols).checkpoint()
-    assigned = _assign(base, cols, centres).checkpoint()
-    for _ in range(max_polish_rounds):
+    assigned = _assign(points.select(id_col, *cols), cols, centres).checkpoint()
+    moved = 1
+    while moved:
         means = assigned.groupBy("segment").agg(*[F.avg(c).alias(c) for c in cols]).collect()
         for row in means:
             centres[row["segment"]] = [float(row[c]) for c in cols]
-        again = _assign(base, cols, centres).checkpoint()
-        moved = (again.select(id_col, F.col("segment").alias("s2"))
-                 .join(assigned.select(id_col, "segment"), id_col)
-                 .filter(F.col("s2") != F.col("segment")).limit(1).count())
-        assigned = again
-        if moved == 0:
-            break
+        last = assigned.select(id_col, *cols, F.col("segment").alias("previous"))
+        assigned = _assign(last, cols, centres).checkpoint()
+        moved = assigned.filter("segment != previous").count()
     return assigned.select(id_col, "segment", "distance")

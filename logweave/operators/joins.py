@@ -1,32 +1,13 @@
-"""Joins with a proven size bound on any broadcast side."""
+"""Joins that match NULL keys, or chain many tables. Spark picks how each one runs from the sizes it sees."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that a job broadcasts. Beyond it the join shuffles both sides.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows. Stops reading after ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking its row count; otherwise leave it to the
-    planner (a shuffled sort-merge or hash join)."""
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
-
-
-def null_safe_condition(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
-
-
 def anti_join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``left`` whose key matches no row of ``right``, NULL matching NULL.
 

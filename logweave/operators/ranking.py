@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweave.operators.joins import broadcast_if_small
 from logweave.session import shared_dir
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the lower 33 bits
@@ -43,5 +42,5 @@ def rank_within_groups(df: DataFrame, groups: Sequence[str], order: Sequence[Col
     firsts = (positioned.groupBy(*groups).agg(F.min("__pos").alias("__first"))
               .select(*[F.col(g).alias(f"__g{i}") for i, g in enumerate(groups)], "__first"))
     cond = [F.col(g).eqNullSafe(F.col(f"__g{i}")) for i, g in enumerate(groups)]
-    out = positioned.join(broadcast_if_small(firsts), cond)
+    out = positioned.join(firsts, cond)
     return out.select(*df.columns, (F.col("__pos") - F.col("__first") + 1).alias(name))

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from logweave.functions.timeuuid import (is_time_uuid, time_uuid_micros, utc_date_from_micros, utc_hour_from_micros,
                                          utc_text)
 from logweave.operators.aggregates import expand_copies
-from logweave.operators.joins import broadcast_if_small
 from logweave.sources.tables import read_table
 
 # event kinds the funnel counts, matched exactly ('Click' is not a click)
@@ -35,10 +34,8 @@ FACT_COLUMNS = ["job_id", "dates", "hours", "disqualified_application", "qualifi
 
 FACT_SOURCE = "Cassandra"  # where the tracking log is kept
 
-# the job dimension is broadcast only below this many rows; larger, the join shuffles
-MAX_BROADCAST_JOBS = 5_000_000
-
-_BID = "decimal(20,10)"
+# Holds every digit of a bid from a millionth to 10**20. A larger number is no price and counts as missing.
+_BID = "decimal(38,18)"
 
 
 def decoded_events(tracking: DataFrame) -> DataFrame:
@@ -66,22 +63,23 @@ def _kind_count(kind: str) -> Column:
 def half_up_mean(total: str, n: str, digits: int = 2) -> Column:
     """``total / n`` rounded half up (away from zero) to ``digits`` places, exactly.
 
-    ``total`` is a decimal(30,10) sum; the rounding is integer arithmetic on its unscaled
-    value, so no intermediate rounding can move a value across a half-way point.
+    ``total`` is a decimal sum below 10**20. Its whole part and its fraction are handled apart, so
+    no intermediate result is rounded and none can move across a half-way point.
     """
-    unit = 10 ** (10 - digits)
-    scaled = f"CAST({total} * 10000000000 AS DECIMAL(38,0))"
-    rounded = (f"(2 * abs({scaled}) + CAST({n} AS DECIMAL(38,0)) * {unit}) "
-               f"div (2 * CAST({n} AS DECIMAL(38,0)) * {unit})")
-    signed = f"CASE WHEN {total} < 0 THEN -({rounded}) ELSE {rounded} END"
-    return F.expr(f"CASE WHEN {n} > 0 THEN CAST({signed} AS DOUBLE) / {10 ** digits} END")
+    unit, size = 10 ** digits, f"CAST({n} AS DECIMAL(20,0))"
+    fraction = f"(abs({total}) % 1) * {unit}"
+    units = f"(CAST(floor(abs({total})) AS DECIMAL(21,0)) * {unit} + floor({fraction}))"
+    rest = f"({units} % {size})"
+    up = f"2 * {rest} >= {size} OR (2 * {rest} = {size} - 1 AND {fraction} - floor({fraction}) >= 0.5)"
+    rounded = f"({units} - {rest}) / {size} + CASE WHEN {up} THEN 1 ELSE 0 END"
+    return F.expr(f"CASE WHEN {n} > 0 THEN CAST(sign({total}) * CAST({rounded} AS DOUBLE) / {unit} AS DOUBLE) END")
 
 
 def _funnel_aggregates() -> list[Column]:
     click = F.col("custom_track") == "click"
     return [
-        F.sum(F.when(click, F.col("bid").cast(_BID))).alias("__spend"),
-        F.count(F.when(click, F.col("bid"))).alias("__bids"),
+        F.sum(F.when(click, F.col("bid").try_cast(_BID))).alias("__spend"),
+        F.count(F.when(click, F.col("bid").try_cast(_BID))).alias("__bids"),
         _kind_count("click").alias("clicks"),
         _kind_count("qualified").alias("qualified_application"),
         _kind_count("unqualified").alias("disqualified_application"),
@@ -164,7 +162,7 @@ def job_companies(jobs: DataFrame) -> DataFrame:
 
 def ad_fact_table(funnel: DataFrame, jobs: DataFrame) -> DataFrame:
     """The funnel in the warehouse fact layout, with the job's company (NULL for unknown jobs)."""
-    dim = broadcast_if_small(job_companies(jobs).dropDuplicates(["job_id"]), MAX_BROADCAST_JOBS)
+    dim = job_companies(jobs).dropDuplicates(["job_id"])
     fact = funnel.join(dim, "job_id", "left")
     return fact.select(*[
         F.lit(None).cast("int").alias(c) if c == "impressions"
@@ -200,7 +198,7 @@ def tracking_validation(tracking: DataFrame, jobs: DataFrame) -> DataFrame:
     cols = tracking.columns
     groups = tracking.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
     known = jobs.select(F.col("id").alias("__job")).filter(F.col("__job").isNotNull()).distinct()
-    groups = groups.join(broadcast_if_small(known, MAX_BROADCAST_JOBS), F.col("job_id") == F.col("__job"), "left")
+    groups = groups.join(known, F.col("job_id") == F.col("__job"), "left")
     rows = expand_copies(groups, "__copies", "__copy")
     reason = (F.when(~is_time_uuid(F.col("create_time")), F.lit("bad_uuid"))
               .when(F.col("__copy") > 1, F.lit("repeat"))
@@ -247,7 +245,7 @@ def campaign_daily_performance(tracking: DataFrame) -> DataFrame:
     click = F.col("custom_track") == "click"
     agg = ev.groupBy("campaign_id", "dates").agg(
         F.count_if(click).alias("clicks"),
-        F.sum(F.when(click, F.col("bid").cast(_BID))).alias("__spend"),
+        F.sum(F.when(click, F.col("bid").try_cast(_BID))).alias("__spend"),
         F.count_if(F.col("custom_track") == "qualified").alias("qualified"),
         F.count_if(F.col("custom_track") == "unqualified").alias("unqualified"),
         F.count_if(F.col("custom_track") == "conversion").alias("conversions"))
@@ -269,10 +267,10 @@ def company_daily_spend(tracking: DataFrame, jobs: DataFrame) -> DataFrame:
     ev = funnel_events(tracking)
     click = F.col("custom_track") == "click"
     per_job = ev.groupBy("job_id", "dates").agg(
-        F.sum(F.when(click, F.col("bid").cast(_BID))).alias("__spend"),
+        F.sum(F.when(click, F.col("bid").try_cast(_BID))).alias("__spend"),
         F.count_if(click).alias("__clicks"),
         F.count_if(F.col("custom_track") == "conversion").alias("__conv"))
-    dim = broadcast_if_small(job_companies(jobs).dropDuplicates(["job_id"]), MAX_BROADCAST_JOBS)
+    dim = job_companies(jobs).dropDuplicates(["job_id"])
     joined = per_job.join(dim, "job_id", "left")
     agg = joined.groupBy("company_id", "dates").agg(
         F.sum("__spend").alias("__spend"), F.sum("__clicks").alias("clicks"), F.sum("__conv").alias("conversions"),
@@ -308,7 +306,7 @@ def job_orphan_report(tracking: DataFrame, jobs: DataFrame) -> DataFrame:
     per_job = ev.groupBy("job_id").agg(F.count(F.lit(1)).alias("rows"), F.min("event_time").alias("first_time"),
                                        F.max("event_time").alias("last_time"))
     known = jobs.select(F.col("id").alias("job_id")).filter(F.col("job_id").isNotNull()).distinct()
-    return per_job.join(broadcast_if_small(known, MAX_BROADCAST_JOBS), "job_id", "left_anti")
+    return per_job.join(known, "job_id", "left_anti")
 
 
 def job_orphan_report_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

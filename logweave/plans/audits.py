@@ -45,12 +45,9 @@ def missing_log_days_from_tables(spark: SparkSession, tables_dir: str) -> DataFr
     return missing_log_days(spark, read_table(spark, tables_dir, "view_log"), read_table(spark, tables_dir, "search_log"))
 
 
-def partition_skew_profile(view_log: DataFrame, partitions: int = 64) -> DataFrame:
-    """Rows and contract range per partition after hashing the viewing log by contract: shows
-    how a hot contract would load one partition of a contract-keyed shuffle."""
-    contract = F.col("_source.Contract")
-    keyed = view_log.select(contract.alias("contract")).repartition(partitions, "contract")
-    return partition_profile(keyed, "contract")
+def partition_skew_profile(view_log: DataFrame) -> DataFrame:
+    """Rows and contract range of each partition in which Spark reads the viewing log."""
+    return partition_profile(view_log.select(F.col("_source.Contract").alias("contract")), "contract")
 
 
 def partition_skew_profile_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

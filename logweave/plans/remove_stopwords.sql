@@ -4,4 +4,4 @@ WITH t AS (
   FROM search_log WHERE keyword IS NOT NULL
 )
 SELECT event_id, CAST(position AS INTEGER) AS position, lower(tok) AS token FROM t
-WHERE lower(tok) NOT IN ('nhe', 'cai', 'rang', 'con', 'me', 'may', 'ra', 'nghiem', 'cho')
+WHERE lower(tok) NOT IN ('va', 'cua', 'la', 'thi', 'nhung', 'cac', 'the', 'of', 'and')

@@ -12,18 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweave.functions.categories import change_flag, transition_label
-from logweave.functions.text import normalized_keyword, split_on_space
+from logweave.functions.text import normalized_keyword, simple_lower, split_on_space
 from logweave.operators.aggregates import top_value_per_key
-from logweave.operators.joins import anti_join_null_safe, broadcast_if_small
+from logweave.operators.joins import anti_join_null_safe
 from logweave.operators.ranking import rank_within_groups
 from logweave.sources.tables import read_table
 
 # The two comparison periods, inclusive yyyyMMdd log_day ranges: June 1-14 and July 1-14.
 DEFAULT_PERIODS: dict[int, tuple[str, str]] = {1: ("20220601", "20220614"), 2: ("20220701", "20220714")}
 
-# bound on the excluded-account list before it is broadcast
-MAX_EXCLUDED_ACCOUNTS = 1_000_000
-
 
 def period_of(log_day: Column, periods: dict[int, tuple[str, str]] = DEFAULT_PERIODS) -> Column:
     """Period number of a ``yyyyMMdd`` day, NULL outside every period."""
@@ -104,7 +101,7 @@ def search_interest_shift(search: DataFrame, test_account: DataFrame, user_label
             .filter(F.col("b1").isNotNull() & F.col("b2").isNotNull())
             .select("user_id", F.col("b1.v").alias("key_word_t6"), F.col("b2.v").alias("key_word_t7")))
     excluded = test_account.select("user_id").filter(F.col("user_id").isNotNull()).distinct()
-    both = both.join(broadcast_if_small(excluded, MAX_EXCLUDED_ACCOUNTS), "user_id", "left_anti")
+    both = both.join(excluded, "user_id", "left_anti")
     rank = F.struct(F.col("priority"), F.col("label"))
     labels = (user_label.groupBy("user_id")
               .agg(best(1, rank, F.col("label")).alias("l1"), best(2, rank, F.col("label")).alias("l2"))
@@ -184,7 +181,7 @@ def period_one_only_searches_from_tables(spark: SparkSession, tables_dir: str) -
 def keyword_token_counts(search: DataFrame, periods=DEFAULT_PERIODS) -> DataFrame:
     """Lower-cased space-separated tokens per period: occurrences and rows containing each."""
     rows = with_period(search.filter(F.col("keyword").isNotNull()), periods)
-    toks = rows.select("period", F.array_remove(split_on_space(F.lower(F.col("keyword"))), "").alias("t"))
+    toks = rows.select("period", F.array_remove(split_on_space(simple_lower(F.col("keyword"))), "").alias("t"))
     # every token counts once towards occurrences; each row's distinct tokens once towards searches
     every = toks.select("period", F.explode("t").alias("token"), F.lit(1).alias("o"), F.lit(0).alias("s"))
     distinct = toks.select("period", F.explode(F.array_distinct("t")).alias("token"), F.lit(0).alias("o"),
@@ -203,14 +200,14 @@ def remove_stopwords(search: DataFrame, stop_words: list[str]) -> DataFrame:
     literal set, so every task has it without a join."""
     rows = search.filter(F.col("keyword").isNotNull())
     toks = rows.select("event_id", F.posexplode(split_on_space(F.col("keyword"))).alias("position", "token"))
-    toks = toks.select("event_id", F.col("position").cast("int"), F.lower("token").alias("token"))
+    toks = toks.select("event_id", F.col("position").cast("int"), simple_lower(F.col("token")).alias("token"))
     if stop_words:
         toks = toks.filter(~F.col("token").isin(list(stop_words)))
     return toks
 
 
-# default stop words: Vietnamese filler words from the original clean-up exercise
-DEFAULT_STOP_WORDS = ["nhe", "cai", "rang", "con", "me", "may", "ra", "nghiem", "cho"]
+# Vietnamese and English function words that say nothing about what a search is for.
+DEFAULT_STOP_WORDS = ["va", "cua", "la", "thi", "nhung", "cac", "the", "of", "and"]
 
 
 def remove_stopwords_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -218,7 +215,7 @@ def remove_stopwords_from_tables(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 # datetime text the search log should carry: date, time and an optional 1-6 digit fraction
-SEARCH_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+SEARCH_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 
 
 def search_time_audit(search: DataFrame) -> DataFrame:
@@ -244,7 +241,7 @@ def search_daily_active_users(search: DataFrame, test_account: DataFrame) -> Dat
     """Per day: distinct users, searches and distinct keywords, test accounts excluded."""
     excluded = test_account.select("user_id").filter(F.col("user_id").isNotNull()).distinct()
     rows = (search.filter(F.col("user_id").isNotNull())
-            .join(broadcast_if_small(excluded, MAX_EXCLUDED_ACCOUNTS), "user_id", "left_anti"))
+            .join(excluded, "user_id", "left_anti"))
     return rows.groupBy("log_day").agg(F.count_distinct("user_id").alias("users"),
                                        F.count(F.lit(1)).alias("searches"),
                                        F.count_distinct("keyword").alias("keywords"))
@@ -271,7 +268,7 @@ def keyword_period_shift_from_tables(spark: SparkSession, tables_dir: str) -> Da
 
 def user_id_alias_report(search: DataFrame) -> DataFrame:
     """Digit-only user ids that equal another id once leading zeros are removed."""
-    per_id = (search.filter(F.col("user_id").rlike("^[0-9]+$"))
+    per_id = (search.filter(F.col("user_id").rlike(r"^[0-9]+\z"))
               .groupBy("user_id").agg(F.count(F.lit(1)).alias("__rows")))
     stripped = F.regexp_replace(F.col("user_id"), "^0+", "")
     canonical = F.when(stripped == "", F.lit("0")).otherwise(stripped)
@@ -330,10 +327,11 @@ def approx_daily_searchers_from_tables(spark: SparkSession, tables_dir: str) ->
 
 
 def keyword_heavy_hitters(search: DataFrame, min_share: float = 0.005, periods=DEFAULT_PERIODS) -> DataFrame:
-    """Keywords with at least ``min_share`` of their period's searches (NULL keywords dropped)."""
-    from logweave.operators.sketches import heavy_hitters
-    rows = with_period(search.filter(F.col("keyword").isNotNull()), periods).select("period", "keyword")
-    return heavy_hitters(rows, ["period"], "keyword", min_share, "count_approx")
+    """Keywords holding at least ``min_share`` of their period's searches with a keyword, with exact counts from one pass."""
+    rows = with_period(search.filter(F.col("keyword").isNotNull()), periods)
+    counted = rows.groupBy("period", "keyword").agg(F.count("*").alias("count_approx"))
+    least = counted.groupBy("period").agg((F.sum("count_approx") * min_share).alias("least"))
+    return counted.join(least, "period").filter("count_approx >= least").drop("least")
 
 
 def approx_keyword_heavy_hitters_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -345,7 +343,7 @@ def period_user_features(search: DataFrame, test_account: DataFrame, periods=DEF
     from logweave.operators.classify import token_features
     excluded = test_account.select("user_id").filter(F.col("user_id").isNotNull()).distinct()
     rows = (with_period(search.filter(F.col("user_id").isNotNull()), periods)
-            .join(broadcast_if_small(excluded, MAX_EXCLUDED_ACCOUNTS), "user_id", "left_anti"))
+            .join(excluded, "user_id", "left_anti"))
     users = rows.select("period", "user_id").distinct()
     feats = token_features(rows.filter(F.col("keyword").isNotNull()), ["period", "user_id"], "keyword")
     # users whose searches hold no token still get an all-zero vector
