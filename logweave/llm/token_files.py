@@ -145,6 +145,7 @@ def _blocks(path: str, end_id: int, block_tokens: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, at, ids, data, size = TaskContext.get().partitionId(), 0, [], [], 0
+        tokenizer = _tokenizer(path)
 
         def block() -> pa.RecordBatch:
             stops = np.cumsum([len(x) // 4 for x in data])
@@ -153,7 +154,7 @@ def _blocks(path: str, end_id: int, block_tokens: int):
                 "block": encode_block(np.frombuffer(b"".join(data), np.uint32))}], schema=_SCHEMA)
 
         for batch in split_small(batches):
-            for doc_id, text in zip(batch.column(0).to_pylist(), _tokenizer(path).encode(batch.column(1).to_pylist())):
+            for doc_id, text in zip(batch.column(0).to_pylist(), tokenizer.encode(batch.column(1).to_pylist())):
                 ids.append(doc_id)
                 data.append(text + end)
                 size += len(data[-1]) // 4
@@ -162,6 +163,8 @@ def _blocks(path: str, end_id: int, block_tokens: int):
                     at, ids, data, size = at + size, [], [], 0
         if ids:
             yield block()
+        # The Python process outlives this task and would hold the words while later stages run.
+        tokenizer.cache = {}
     return run
 
 
