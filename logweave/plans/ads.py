@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from logweave.functions.timeuuid import (is_time_uuid, time_uuid_micros, utc_date_from_micros, utc_hour_from_micros,
                                          utc_text)
 from logweave.operators.aggregates import expand_copies
-from logweave.sources.tables import read_table
+from logweave.sources.tables import ChangelogTable, read_table
 
 # event kinds the funnel counts, matched exactly ('Click' is not a click)
 FUNNEL_KINDS = ["click", "qualified", "unqualified", "conversion"]
@@ -325,47 +325,46 @@ def jobs_dimension(spark: SparkSession, url: str, table: str = "job", quote: str
     return read_query(spark, url, query, "jobs_dim", q("job_id"), num_partitions, properties)
 
 
-def incremental_ad_fact(spark: SparkSession, landing: str, schema, jobs: DataFrame, state_path: str,
+def incremental_ad_fact(spark: SparkSession, landing: str, schema, state_path: str,
                         max_files_per_trigger: int = 1) -> None:
     """Bring the warehouse fact up to date with tracking files that landed since the last run.
 
     * Progress: the tracking files are read with a file stream and an ``availableNow``
       trigger, so the checkpoint remembers which files were processed; a rerun only picks up
       new files, and a stopped run resumes from its last committed batch.
-    * Rows seen so far: each batch's funnel rows are kept under ``<state>/seen``,
-      partitioned by day and batch id; a replayed batch overwrites its own partitions.
-    * Upsert: the six-key groups touched by a batch are recomputed from every seen row of
-      their days and written to ``<state>/fact`` keyed by the six keys (NULL matching NULL).
+    * Upsert: a batch is reduced to counts and exact sums of its six-key groups. Those are added to
+      what the groups had before the batch and stored under the six keys (NULL matching NULL), so
+      no raw row is read twice and a replayed batch counts once.
     """
-    from logweave.sources.tables import ChangelogTable
     from logweave.streaming.common import file_stream, run_until_caught_up
-    seen_path = f"{state_path}/seen"
-    fact = ChangelogTable(spark, f"{state_path}/fact", GRAIN)
+    totals = _fact_totals(spark, state_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = funnel_events(batch).select(*GRAIN, "custom_track", "bid").withColumn("batch_id", F.lit(batch_id))
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("dates", "batch_id").parquet(seen_path)
-        touched_days = [r[0] for r in rows.select("dates").distinct().collect()]
-        if not touched_days:
+        events = funnel_events(batch)
+        days = [r[0] for r in events.select("dates").distinct().collect()]
+        if not days:
             return
-        seen = spark.read.parquet(seen_path).filter(F.col("dates").isin(touched_days))
-        touched = rows.select(*GRAIN).distinct()
-        cond = None
-        for k in GRAIN:
-            c = seen[k].eqNullSafe(touched[k])
-            cond = c if cond is None else cond & c
-        regrouped = seen.join(touched, cond, "left_semi")
-        funnel = _finish_funnel(regrouped.groupBy(*GRAIN).agg(*_funnel_aggregates()), GRAIN)
-        fact.upsert(ad_fact_table(funnel, jobs), batch_id)
+        sums = events.groupBy(*GRAIN).agg(*_funnel_aggregates())
+        stored = totals.current(before=batch_id)
+        if stored is not None:
+            same_group = F.expr(" and ".join(f"a.{k} <=> b.{k}" for k in GRAIN))
+            earlier = (stored.filter(F.col("dates").isin(days)).alias("a")
+                       .join(sums.select(*GRAIN).alias("b"), same_group, "left_semi"))
+            measures = [c for c in sums.columns if c not in GRAIN]
+            sums = sums.unionByName(earlier).groupBy(*GRAIN).agg(*[F.sum(c).alias(c) for c in measures])
+        totals.upsert(sums, batch_id)
 
     stream = file_stream(spark, "parquet", landing, schema, max_files_per_trigger)
     run_until_caught_up(stream.writeStream.foreachBatch(handle), f"{state_path}/checkpoint")
 
 
-def read_incremental_ad_fact(spark: SparkSession, state_path: str) -> DataFrame:
-    from logweave.sources.tables import ChangelogTable
-    return ChangelogTable(spark, f"{state_path}/fact", GRAIN).current().select(*FACT_COLUMNS)
+def _fact_totals(spark: SparkSession, state_path: str) -> ChangelogTable:
+    return ChangelogTable(spark, f"{state_path}/totals", GRAIN)
+
+
+def read_incremental_ad_fact(spark: SparkSession, state_path: str, jobs: DataFrame) -> DataFrame:
+    """The fact rows of all tracking files processed so far, with the companies of ``jobs``."""
+    return ad_fact_table(_finish_funnel(_fact_totals(spark, state_path).current(), GRAIN), jobs)
 
 
 def load_ad_fact(spark: SparkSession, tracking: DataFrame, dimension_url: str, warehouse_url: str,

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from logweave.functions.categories import (APP_CATEGORIES, CATEGORY_COLUMNS, CATEGORY_NAMES, app_category,
                                            argmax_label, is_mapped_app)
 from logweave.operators.aggregates import conditional_sums
+from logweave.session import output_dir, shared_dir
 from logweave.sources.files import read_view_json_days
-from logweave.sources.tables import overwrite_partitions, read_table
+from logweave.sources.tables import overwrite_partitions, read_if_exists, read_table
 
 SENTINEL_CONTRACT = "0"  # a box with no known contract
 
@@ -171,7 +172,6 @@ def write_view_log_dedupe(view_log: DataFrame, path: str) -> None:
 
 
 def view_log_dedupe_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from logweave.session import output_dir
     path = output_dir(spark, "view_log_dedupe", tables_dir)
     view_log = read_table(spark, tables_dir, "view_log")
     write_view_log_dedupe(view_log, path)
@@ -199,17 +199,18 @@ def merge_viewing_summary(spark: SparkSession, rows: DataFrame, first_day: str,
                           table_path: str) -> None:
     """Rerun-safe load of one day range into the warehouse summary at ``table_path``.
 
-    The daily rows (contract, date, category durations, most_watch) live in ``<table>/daily``,
-    partitioned by date: loading a range overwrites exactly its days, so a repeated or resumed
-    load leaves the same rows. Active days depend on every stored day of a contract, so after
-    each load ``<table>/active_days`` (one row per contract) is rebuilt from the daily rows'
-    (contract, date) columns alone, a narrow scan; ``read_merged_summary`` joins the two.
+    The table holds the daily rows (contract, date, category durations, most_watch), partitioned by
+    date. Loaded rows replace those of the same contract and date, and all others stay. Only the
+    partitions of loaded days are read and written, so a repeated or resumed load leaves the same rows.
     """
     daily = daily_category_durations(categorized_rows(in_day_range(rows, first_day, last_day)))
-    overwrite_partitions(daily, f"{table_path}/daily", ["date"])
-    stored = spark.read.schema(DAILY_SUMMARY_DDL).parquet(f"{table_path}/daily")
-    active = stored.groupBy("contract").agg(F.count(F.lit(1)).alias("active_days"))
-    active.write.mode("overwrite").parquet(f"{table_path}/active_days")
+    if read_if_exists(spark, table_path) is not None:
+        stored = _stored_days(spark, table_path).filter(F.col("date").between(first_day, last_day))
+        others = stored.join(daily.select("contract", "date"), ["contract", "date"], "left_anti")
+        # A reliable copy, as the write replaces the files that are read here.
+        shared_dir(spark)
+        daily = daily.unionByName(others.select(*daily.columns)).checkpoint()
+    overwrite_partitions(daily, table_path, ["date"])
 
 
 # stored daily rows; explicit so the date partition is read back as yyyyMMdd text
@@ -217,10 +218,14 @@ DAILY_SUMMARY_DDL = ("contract string, " + ", ".join(f"{c} bigint" for c in CATE
                      + ", most_watch string, date string")
 
 
+def _stored_days(spark: SparkSession, table_path: str) -> DataFrame:
+    return spark.read.schema(DAILY_SUMMARY_DDL).parquet(table_path)
+
+
 def read_merged_summary(spark: SparkSession, table_path: str) -> DataFrame:
-    daily = spark.read.schema(DAILY_SUMMARY_DDL).parquet(f"{table_path}/daily")
-    active = spark.read.parquet(f"{table_path}/active_days")
-    return daily.join(active, "contract").select("contract", "date", *CATEGORY_COLUMNS, "most_watch", "active_days")
+    """The stored summary, each contract with its number of days in the table."""
+    return with_active_days(_stored_days(spark, table_path)).select(
+        "contract", "date", *CATEGORY_COLUMNS, "most_watch", "active_days")
 
 
 def household_components(rows: DataFrame) -> DataFrame:

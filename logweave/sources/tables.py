@@ -21,8 +21,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str], fmt: str = "parquet") -> None:
-    """Write ``df`` partitioned by ``partition_by``, replacing only the partitions it holds."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Write ``df`` partitioned by ``partition_by``, replacing only the partitions it holds.
+
+    Rows are gathered by partition first, large partitions in several tasks, so that a partition
+    gets a few large files and not one from every task.
+    """
+    (df.hint("rebalance", *[F.col(c) for c in partition_by])
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).format(fmt).save(path))
 
 
@@ -39,31 +44,55 @@ def read_if_exists(spark: SparkSession, path: str, schema=None, fmt: str = "parq
 class ChangelogTable:
     """A keyed table on shared storage that takes upserts as whole batches.
 
-    ``upsert(df, batch_id)`` writes the batch's rows under ``batch_id=<id>`` with a dynamic
+    ``upsert(df, batch_id)`` writes the batch's rows under ``batches/batch_id=<id>`` with a dynamic
     partition overwrite, so replaying a batch replaces what an interrupted attempt wrote and
     never doubles it. ``current()`` returns the newest row of each key (NULL key parts match
-    NULL). ``compact()`` folds all batches into one, keeping the newest rows.
+    NULL). Every ``compact_every`` batches, ``compact`` folds the finished ones into a snapshot, and
+    readers leave older files alone. The table deletes none of them; its owner may.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_every: int = 32):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
+        self.compact_every = compact_every
 
     def upsert(self, df: DataFrame, batch_id: int) -> None:
+        if batch_id and batch_id % self.compact_every == 0:
+            self.compact(batch_id)
         overwrite_partitions(df.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")),
-                             self.path, ["batch_id"])
-
-    def current(self) -> DataFrame | None:
-        df = read_if_exists(self.spark, self.path)
-        if df is None:
+                             f"{self.path}/batches", ["batch_id"])
+
+    def current(self, before: int | None = None) -> DataFrame | None:
+        """The newest row of each key, or as it was before batch ``before``; None without any batch."""
+        rows = self._newest(before)
+        return None if rows is None else rows.drop("batch_id")
+
+    def compact(self, before: int) -> None:
+        """Fold all batches earlier than ``before`` into one snapshot. They must be finished: a
+        replay of one of them would no longer be seen."""
+        rows = self._newest(before)
+        if rows is not None and self._last_snapshot(before) != before - 1:
+            overwrite_partitions(rows.withColumn("last_batch", F.lit(before - 1).cast("bigint")),
+                                 f"{self.path}/snapshots", ["last_batch"])
+
+    def _last_snapshot(self, before: int | None) -> int | None:
+        snapshots = read_if_exists(self.spark, f"{self.path}/snapshots")
+        if snapshots is None:
             return None
-        newest = Window.partitionBy(*self.keys).orderBy(F.col("batch_id").desc())
-        return (df.withColumn("__rn", F.row_number().over(newest))
-                .filter("__rn = 1").drop("__rn", "batch_id"))
+        if before is not None:
+            snapshots = snapshots.filter(F.col("last_batch") < before)
+        return snapshots.agg(F.max("last_batch")).first()[0]
 
-    def last_batch(self) -> int | None:
-        df = read_if_exists(self.spark, self.path)
-        if df is None:
+    def _newest(self, before: int | None) -> DataFrame | None:
+        rows = read_if_exists(self.spark, f"{self.path}/batches")
+        if rows is None:
             return None
-        return df.agg(F.max("batch_id")).first()[0]
+        if before is not None:
+            rows = rows.filter(F.col("batch_id") < before)
+        last = self._last_snapshot(before)
+        if last is not None:
+            snapshot = self.spark.read.parquet(f"{self.path}/snapshots").filter(F.col("last_batch") == last)
+            rows = rows.filter(F.col("batch_id") > last).unionByName(snapshot.drop("last_batch"))
+        newest = Window.partitionBy(*self.keys).orderBy(F.col("batch_id").desc())
+        return rows.withColumn("__rn", F.row_number().over(newest)).filter("__rn = 1").drop("__rn")
