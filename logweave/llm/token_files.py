@@ -94,14 +94,15 @@ class WordTokenizer:
     special tokens are ordinary text.
     """
 
-    def __init__(self, path: str, cached_words: int = 400_000):
+    def __init__(self, path: str, cached_words: int = 200_000):
         from tokenizers import Tokenizer
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.library = Tokenizer.from_file(path)
         self.library.encode_special_tokens = True
         size = self.library.get_vocab_size()
         self.spaced = np.array([(self.library.id_to_token(i) or "").startswith("Ġ") for i in range(size)])
-        self.cached_words, self.cache = cached_words, {}
+        # A full cache is set aside; words met again move to the new one, and rare ones go with the old.
+        self.cached_words, self.cache, self.earlier = cached_words, {}, {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.library.encode_batch_fast(texts, add_special_tokens=False)
@@ -111,25 +112,28 @@ class WordTokenizer:
         """Cache the ids of each word with a space before it, many words to a call."""
         groups = [words[i:i + 1000] for i in range(0, len(words), 1000)]
         for group, data in zip(groups, self._encode([" " + " ".join(g) for g in groups])):
-            starts = np.flatnonzero(self.spaced[np.frombuffer(data, np.uint32)]) * 4
+            starts = (np.flatnonzero(self.spaced[np.frombuffer(data, np.uint32)]) * 4).tolist()
             if len(starts) != len(group):
                 raise ValueError("this tokenizer joins text across spaces")
-            self.cache.update((w, data[a:b]) for w, a, b in zip(group, starts, [*starts[1:], len(data)]))
+            ends = [*starts[1:], len(data)]
+            self.cache.update(zip(group, map(data.__getitem__, map(slice, starts, ends))))
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers; a null text has none."""
         parts = [(x or "").split(" ") for x in texts]
         if len(self.cache) > self.cached_words:
-            self.cache = {}
-        new = {w for p in parts for w in p if w not in self.cache}
-        self._learn([w for w in new if w and not w[0].isspace() and not w[-1].isspace()])
+            self.earlier, self.cache = self.cache, {}
+        new = set().union(*parts).difference(self.cache)
+        known = self.earlier.keys() & new
+        self.cache.update(zip(known, map(self.earlier.__getitem__, known)))
+        self._learn([w for w in new - known if w and w.strip() == w])
         heads = self._encode([p[0] for p in parts])
         out = []
         for head, p in zip(heads, parts):
             try:
                 if len(p) > 1 and (not p[0] or p[0][-1].isspace()):
                     raise KeyError
-                out.append(head + b"".join([self.cache[w] for w in p[1:]]))
+                out.append(head + b"".join(map(self.cache.__getitem__, p[1:])))
             except KeyError:  # white space beside a space
                 out.append(b"".join(self._encode(re.split(r"(?<=\S)(?= \S)", " ".join(p)))))
         return out
@@ -163,8 +167,6 @@ def _blocks(path: str, end_id: int, block_tokens: int):
                     at, ids, data, size = at + size, [], [], 0
         if ids:
             yield block()
-        # The Python process outlives this task and would hold the words while later stages run.
-        tokenizer.cache = {}
     return run
 
 

@@ -144,6 +144,14 @@ def test_word_cache_agrees_with_the_library():
     assert own.encode(odd) == own._encode(odd)
 
 
+def test_word_cache_survives_turnover(texts):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    own, whole = token_files.WordTokenizer(path, cached_words=5), list(texts.values())
+    expected = [np.array(x.ids, np.uint32).tobytes()
+                for x in own.library.encode_batch_fast([t or "" for t in whole], add_special_tokens=False)]
+    assert [own.encode([t])[0] for t in whole] == expected
+
+
 def test_text_statistics_and_learned_rules(spark, documents, texts):
     got = {r.doc_id: r for r in quality_rules.text_statistics(documents.select("doc_id", "text")).collect()}
     for i, t in texts.items():
