@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logweave.functions.timeuuid import (is_time_uuid, time_uuid_micros, utc_date_from_micros, utc_hour_from_micros,
-                                         utc_text)
+from logweave.functions.timeuuid import (MICROS_PER_DAY, MICROS_PER_HOUR, floor_div, is_time_uuid, time_uuid_micros,
+                                         utc_date_from_micros, utc_hour_from_micros, utc_text)
 from logweave.operators.aggregates import expand_copies
 from logweave.sources.tables import ChangelogTable, read_table
 
@@ -377,3 +377,67 @@ def load_ad_fact(spark: SparkSession, tracking: DataFrame, dimension_url: str, w
     fact = ad_fact_table(hourly_ad_funnel(tracking), jobs)
     append_table(fact, warehouse_url, table, properties)
     return fact
+
+
+def job_response_times(tracking: DataFrame, jobs: DataFrame, salts: int = 64) -> DataFrame:
+    """Per job: its first click, first qualified application and first conversion, and the clicks and
+    spend before the first qualified application (NULL without one).
+
+    A busy job's clicks are spread over ``salts`` parts, each joined with its own copy of the job's one
+    row and summed there.
+    """
+    events = funnel_events(tracking).filter(F.col("job_id").isNotNull())
+
+    def first(kind: str) -> Column:
+        return F.min(F.when(F.col("custom_track") == kind, F.col("event_micros"))).alias(kind)
+
+    firsts = events.groupBy("job_id").agg(first("click"), first("qualified"), first("conversion"))
+    salted = (firsts.filter("qualified is not null")
+              .select("job_id", "qualified", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt")))
+    before = (events.filter(F.col("custom_track") == "click")
+              .select("job_id", "event_micros", F.col("bid").try_cast(_BID).alias("bid"),
+                      F.pmod(F.hash("create_time"), F.lit(salts)).alias("salt"))
+              .join(salted, ["job_id", "salt"]).filter("event_micros < qualified")
+              .groupBy("job_id").agg(F.count(F.lit(1)).alias("clicks"), F.sum("bid").alias("spend")))
+    answered = F.col("qualified").isNotNull()
+    return (jobs.select(F.col("id").alias("job_id"), "company_id")
+            .join(firsts, "job_id", "left").join(before, "job_id", "left")
+            .select("job_id", "company_id", F.timestamp_micros("click").alias("first_click"),
+                    F.timestamp_micros("qualified").alias("first_qualified"),
+                    F.timestamp_micros("conversion").alias("first_conversion"),
+                    ((F.col("qualified") - F.col("click")) / MICROS_PER_HOUR).alias("hours_to_qualified"),
+                    F.when(answered, F.coalesce("clicks", F.lit(0))).alias("clicks_to_qualified"),
+                    F.when(answered, _money(F.col("spend"))).alias("spend_to_qualified")))
+
+
+def job_response_times_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return job_response_times(read_table(spark, tables_dir, "tracking"), read_table(spark, tables_dir, "jobs"))
+
+
+def tracking_late_arrivals(landing: DataFrame) -> DataFrame:
+    """Per UTC hour of event time: rows, rows that landed after a row of a later hour, and how far the
+    latest of them was behind the newest event landed before it.
+
+    Rows are first reduced to one per landing time and event hour. The newest event before a landing
+    time is the larger of two running maxima: over earlier days, and within the day.
+    """
+    events = landing.select(time_uuid_micros(F.col("create_time")).alias("at"),
+                            F.unix_micros(F.col("landed_at").cast("timestamp")).alias("landed")).filter("at is not null")
+    groups = events.groupBy("landed", floor_div(F.col("at"), MICROS_PER_HOUR).alias("hour")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("at").alias("oldest"), F.max("at").alias("newest"))
+    groups = groups.withColumn("day", floor_div(F.col("landed"), MICROS_PER_DAY))
+    # One row per day: small enough for one running maximum.
+    days = groups.groupBy("day").agg(F.max("newest").alias("newest")).selectExpr(
+        "day", "max(newest) over (order by day rows between unbounded preceding and 1 preceding) as days_before")
+    earlier = Window.partitionBy("day").orderBy("landed").rangeBetween(Window.unboundedPreceding, -1)
+    seen = F.greatest("days_before", F.max("newest").over(earlier))
+    late = floor_div(F.col("seen"), MICROS_PER_HOUR) > F.col("hour")
+    return (groups.join(days, "day").withColumn("seen", seen).groupBy("hour")
+            .agg(F.sum("n").alias("row_count"), F.sum(F.when(late, F.col("n")).otherwise(0)).alias("late_rows"),
+                 F.max(F.when(late, F.col("seen") - F.col("oldest"))).alias("behind"))
+            .select(F.timestamp_micros(F.col("hour") * MICROS_PER_HOUR).alias("event_hour"), "row_count", "late_rows",
+                    (F.col("behind") / 1_000_000).alias("max_behind_seconds")))
+
+
+def tracking_late_arrivals_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tracking_late_arrivals(read_table(spark, tables_dir, "tracking_landing"))

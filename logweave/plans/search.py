@@ -376,3 +376,35 @@ def search_label_classifier_from_tables(spark: SparkSession, tables_dir: str) ->
     return search_label_classifier(read_table(spark, tables_dir, "search_log"),
                                    read_table(spark, tables_dir, "user_label"),
                                    read_table(spark, tables_dir, "test_account"))
+
+
+def search_sessions(search: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Each user's searches in sessions: one that comes more than ``gap_minutes`` after the one before
+    starts a new session. Rows without a user or a valid time are dropped; times are UTC.
+
+    Searches in one time slot as long as the gap always share a session. So rows are first reduced to
+    slots, and the window sees at most one row per user and slot, however much a user searches.
+    """
+    gap = gap_minutes * 60_000_000
+    text = F.col("datetime")
+    at = F.when(text.rlike(SEARCH_TIME_PATTERN), F.unix_micros(F.concat(text, F.lit("Z")).try_cast("timestamp")))
+    rows = search.select("user_id", "keyword", at.alias("at")).filter("user_id is not null and at is not null")
+    slot = F.floor(F.col("at") / gap).alias("slot")
+    searched = rows.groupBy("user_id", slot, "keyword").agg(
+        F.min("at").alias("first"), F.max("at").alias("last"), F.count(F.lit(1)).alias("n"))
+    slots = searched.groupBy("user_id", "slot").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("n"))
+    in_order = Window.partitionBy("user_id").orderBy("slot")
+    starts = F.coalesce(F.col("first") - F.lag("last").over(in_order) > gap, F.lit(True))
+    slots = (slots.withColumn("start", F.when(starts, F.col("first")))
+             .withColumn("start", F.last("start", ignorenulls=True).over(in_order)))
+    keywords = (searched.select("user_id", "slot", "keyword").join(slots.select("user_id", "slot", "start"), ["user_id", "slot"])
+                .groupBy("user_id", "start").agg(F.count_distinct("keyword").alias("keywords")))
+    sessions = slots.groupBy("user_id", "start").agg(F.max("last").alias("end"), F.sum("n").alias("searches"))
+    return sessions.join(keywords, ["user_id", "start"]).select(
+        "user_id", F.timestamp_micros("start").alias("session_start"), F.timestamp_micros("end").alias("session_end"),
+        ((F.col("end") - F.col("start")) / 1_000_000).alias("duration_seconds"), "searches", "keywords")
+
+
+def search_sessions_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return search_sessions(read_table(spark, tables_dir, "search_log"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from logweave.functions.categories import (APP_CATEGORIES, CATEGORY_COLUMNS, CATEGORY_NAMES, app_category,
                                            argmax_label, is_mapped_app)
+from logweave.functions.dates import day_to_date
 from logweave.operators.aggregates import conditional_sums
 from logweave.session import output_dir, shared_dir
 from logweave.sources.files import read_view_json_days
@@ -263,3 +264,38 @@ def contract_viewing_segments(rows: DataFrame, k: int = 5) -> DataFrame:
 
 def contract_viewing_segments_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return contract_viewing_segments(flatten_view_log(read_table(spark, tables_dir, "view_log")))
+
+
+def viewing_hot_contract_days(rows: DataFrame) -> DataFrame:
+    """Per day: the contract with the most rows (NULL and '0' are contracts too; ties to the smallest,
+    NULL last), its rows and its share of the day."""
+    per = rows.groupBy("log_date", "contract").agg(F.count(F.lit(1)).alias("n"))
+    largest = F.min(F.struct((-F.col("n")).alias("o"), F.col("contract").isNull().alias("missing"), "contract", "n"))
+    return (per.groupBy("log_date").agg(largest.alias("top"), F.sum("n").alias("day_rows"))
+            .select("log_date", "top.contract", F.col("top.n").alias("row_count"), "day_rows",
+                    (F.col("top.n") / F.col("day_rows")).alias("share")))
+
+
+def viewing_hot_contract_days_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return viewing_hot_contract_days(flatten_view_log(read_table(spark, tables_dir, "view_log")))
+
+
+def viewing_retention_cohorts(rows: DataFrame) -> DataFrame:
+    """Of the contracts first active on a day, how many are active again so many days later.
+
+    A contract is active on the days of its viewing summary rows. The windows see one row per contract
+    and day, then one row per cohort and day.
+    """
+    days = categorized_rows(rows).select("contract", "log_date").distinct()
+    first = F.min("log_date").over(Window.partitionBy("contract"))
+    after = F.datediff(day_to_date(F.col("log_date")), day_to_date(F.col("cohort_day")))
+    counts = (days.withColumn("cohort_day", first)
+              .groupBy("cohort_day", after.alias("days_after")).agg(F.count(F.lit(1)).alias("active")))
+    size = F.max(F.when(F.col("days_after") == 0, F.col("active"))).over(Window.partitionBy("cohort_day"))
+    return (counts.withColumn("cohort_size", size)
+            .select("cohort_day", "days_after", "cohort_size", "active",
+                    (F.col("active") / F.col("cohort_size")).alias("retention")))
+
+
+def viewing_retention_cohorts_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return viewing_retention_cohorts(flatten_view_log(read_table(spark, tables_dir, "view_log")))

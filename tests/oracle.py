@@ -14,7 +14,7 @@ import duckdb
 import logweave.plans
 
 TABLES = ["view_log", "search_log", "tracking", "jobs", "user_label", "test_account", "price_snapshot",
-          "activity_event", "sheet_row"]
+          "activity_event", "sheet_row", "tracking_landing"]
 
 SQL_DIR = Path(logweave.plans.__file__).parent
 

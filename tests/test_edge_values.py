@@ -10,7 +10,7 @@ from logweave.functions.text import simple_lower
 from logweave.functions.timeuuid import is_time_uuid
 from logweave.operators.clustering import kmeans_segments
 from logweave.operators.graph import components_by_shared_key, connected_components
-from logweave.plans import activity, ads, audits
+from logweave.plans import activity, ads, audits, search
 from tests.conftest import data_root
 
 HOUR = "c232ab00-9414-11ec-b3c8-9f6bdeced846"
@@ -68,3 +68,12 @@ def test_null_actors_stay_null(spark):
     events = activity.activity_add_actor_field_from_tables(spark, tables)
     source = spark.read.parquet(f"{tables}/activity_event.parquet")
     assert events.filter("actor is null").count() == source.filter("actor is null").count() > 0
+
+
+def test_sessions_end_after_more_than_the_gap(spark):
+    times = ["10:29:59", "10:59:59", "11:29:59.001", "11:29:59.001", "23:50:00", "24:00:00", "x", None]
+    rows = [("u", f"2022-06-01 {t}" if t else None, k) for t, k in zip(times, ["a", "a", "", None, "b", "c", "d", "e"])]
+    rows += [("u", "2022-06-02 00:20:00.0", "b"), (None, "2022-06-01 10:00:00", "a")]
+    got = search.search_sessions(spark.createDataFrame(rows, "user_id string, datetime string, keyword string"))
+    assert [(r.duration_seconds, r.searches, r.keywords) for r in got.orderBy("session_start").collect()] == [
+        (1800.0, 2, 1), (0.0, 2, 1), (1800.0, 2, 1)]
