@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from logweave.functions.timeuuid import (MICROS_PER_DAY, MICROS_PER_HOUR, floor_div, is_time_uuid, time_uuid_micros,
                                          utc_date_from_micros, utc_hour_from_micros, utc_text)
 from logweave.operators.aggregates import expand_copies
-from logweave.sources.tables import ChangelogTable, read_table
+from logweave.sources.tables import ChangelogTable, overwrite_partitions, read_table
 
 # event kinds the funnel counts, matched exactly ('Click' is not a click)
 FUNNEL_KINDS = ["click", "qualified", "unqualified", "conversion"]
@@ -34,6 +34,9 @@ FACT_COLUMNS = ["job_id", "dates", "hours", "disqualified_application", "qualifi
 
 FACT_SOURCE = "Cassandra"  # where the tracking log is kept
 
+TRACKING_SCHEMA = ("create_time string, bid double, campaign_id bigint, custom_track string, group_id bigint, "
+                   "job_id bigint, publisher_id bigint, ts string, dl string, ua string")
+
 # Holds every digit of a bid from a millionth to 10**20. A larger number is no price and counts as missing.
 _BID = "decimal(38,18)"
 
@@ -441,3 +444,16 @@ def tracking_late_arrivals(landing: DataFrame) -> DataFrame:
 
 def tracking_late_arrivals_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tracking_late_arrivals(read_table(spark, tables_dir, "tracking_landing"))
+
+
+def load_tracking_export(spark: SparkSession, export: DataFrame, rows_path: str, funnel_path: str) -> DataFrame:
+    """Store an export of the tracking log by ``event_date``, the UTC day of its time UUID (NULL if
+    that is invalid), and the hourly funnel of the stored rows by day. Returns the stored rows.
+
+    Every row is kept as it is. Loading an export again replaces its days with the same rows.
+    """
+    day = utc_date_from_micros(time_uuid_micros(F.col("create_time")))
+    overwrite_partitions(export.withColumn("event_date", day), rows_path, ["event_date"])
+    stored = spark.read.schema(f"{TRACKING_SCHEMA}, event_date date").parquet(rows_path)
+    overwrite_partitions(hourly_ad_funnel(stored), funnel_path, ["dates"])
+    return stored
