@@ -11,10 +11,6 @@ def day_to_date(day: Column) -> Column:
     return F.try_to_date(day, "yyyyMMdd")
 
 
-def date_to_day(date: Column) -> Column:
-    return F.date_format(date, "yyyyMMdd")
-
-
 def day_spine(first_day: str, last_day: str) -> Column:
     """Array of ``yyyyMMdd`` days from first to last inclusive; empty when reversed.
 

@@ -8,10 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def group_count(df: DataFrame, keys: Sequence[str], name: str = "count") -> DataFrame:
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-
-
 def conditional_sums(df: DataFrame, keys: Sequence[str], pivot: Column, values: Sequence[str],
                      measure: Column, names: Sequence[str]) -> DataFrame:
     """One column per pivot value with the sum of ``measure`` over matching rows.
@@ -40,12 +36,6 @@ def count_distinct_with_null(df: DataFrame, column: Column, name: str = "count")
     return df.select(column.alias("__v")).distinct().agg(F.count(F.lit(1)).alias(name))
 
 
-def dedupe_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key. Rows sharing a key are identical in the tables this is used on, so
-    any copy is right; ``dropDuplicates`` keeps a partial aggregate before the shuffle."""
-    return df.dropDuplicates(list(keys))
-
-
 def partition_profile(df: DataFrame, key: str) -> DataFrame:
     """Rows and key range per physical partition, as a skew report. Empty partitions give
     no row."""

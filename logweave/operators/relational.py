@@ -13,11 +13,6 @@ def project_nested(df: DataFrame, paths: Mapping[str, str]) -> DataFrame:
     return df.select(*[F.col(path).alias(name) for name, path in paths.items()])
 
 
-def expand_struct(df: DataFrame, struct_col: str, keep: Sequence[str] = ()) -> DataFrame:
-    """Lift every field of an envelope struct to a top-level column."""
-    return df.select(*keep, f"{struct_col}.*")
-
-
 def add_struct_field(df: DataFrame, struct_col: str, field: str, value: Column) -> DataFrame:
     """Add a field at the end of a struct. A NULL struct stays NULL (``withField`` would keep it
     NULL too, but rebuilding it with ``struct`` would not)."""
@@ -25,21 +20,10 @@ def add_struct_field(df: DataFrame, struct_col: str, field: str, value: Column)
                                             F.col(struct_col).withField(field, value)))
 
 
-def filter_not_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    cond = None
-    for c in columns:
-        cond = F.col(c).isNotNull() if cond is None else cond & F.col(c).isNotNull()
-    return df.filter(cond)
-
-
 def filter_shorter_than(df: DataFrame, column: str, length: int) -> DataFrame:
     return df.filter(F.length(column) < length)
 
 
-def rename_columns(df: DataFrame, names: Mapping[str, str]) -> DataFrame:
-    return df.withColumnsRenamed(dict(names))
-
-
 def map_pair(df: DataFrame, column: str, factor: int = 2, name: str = "doubled") -> DataFrame:
     """Each value with ``factor`` times itself, as a pair of columns."""
     return df.select(F.col(column), (F.col(column) * factor).alias(name))

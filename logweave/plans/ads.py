@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from logweave.functions.timeuuid import (MICROS_PER_DAY, MICROS_PER_HOUR, floor_div, is_time_uuid, time_uuid_micros,
                                          utc_date_from_micros, utc_hour_from_micros, utc_text)
 from logweave.operators.aggregates import expand_copies
-from logweave.sources.tables import ChangelogTable, overwrite_partitions, read_table
+from logweave.sources.tables import ChangelogTable, overwrite_partitions, read_table, store_counts
 
 # event kinds the funnel counts, matched exactly ('Click' is not a click)
 FUNNEL_KINDS = ["click", "qualified", "unqualified", "conversion"]
@@ -219,14 +219,15 @@ def tracking_quarantine_from_tables(spark: SparkSession, tables_dir: str) -> Dat
     from logweave.session import output_dir
     base = output_dir(spark, "tracking_validation", tables_dir)
     split_tracking(spark, read_table(spark, tables_dir, "tracking"), read_table(spark, tables_dir, "jobs"),
-                   f"{base}/clean", f"{base}/quarantine", f"{base}/checked")
+                   f"{base}/clean", f"{base}/quarantine", f"{base}/checked", f"{base}/counts")
     return spark.read.parquet(f"{base}/checked").select("create_time", "custom_track", "job_id", "reason", "accepted")
 
 
 def split_tracking(spark: SparkSession, tracking: DataFrame, jobs: DataFrame, clean_path: str,
-                   quarantine_path: str, work_path: str) -> DataFrame:
+                   quarantine_path: str, work_path: str, counts_path: str) -> DataFrame:
     """Validate once, then write accepted rows to ``clean_path`` and rejects with their reason to
-    ``quarantine_path``. Returns the true counts per reason (NULL reason = accepted).
+    ``quarantine_path``. Stores the counts per reason (NULL for accepted rows) at ``counts_path`` and
+    returns them.
 
     The validated rows are written once to ``work_path`` so both outputs and the counts come
     from the same materialised result.
@@ -235,7 +236,7 @@ def split_tracking(spark: SparkSession, tracking: DataFrame, jobs: DataFrame, cl
     checked = spark.read.parquet(work_path)
     checked.filter("accepted").drop("reason", "accepted").write.mode("overwrite").parquet(clean_path)
     checked.filter(~F.col("accepted")).drop("accepted").write.mode("overwrite").parquet(quarantine_path)
-    return checked.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
+    return store_counts(checked, "reason", counts_path)
 
 
 def _money(total: Column) -> Column:

@@ -88,13 +88,17 @@ def search_interest_shift(search: DataFrame, test_account: DataFrame, user_label
                           periods=DEFAULT_PERIODS) -> DataFrame:
     """Per user who searched in both periods (test accounts excluded): top keyword, resolved
     label, change flag and transition label for period 1 (t6) and period 2 (t7)."""
+    return interest_shift_of_counts(keyword_counts(search, periods), test_account, user_label)
+
+
+def interest_shift_of_counts(counts: DataFrame, test_account: DataFrame, user_label: DataFrame) -> DataFrame:
+    """The interest shift from searches already counted per (user_id, period, keyword)."""
     # One aggregate per side, keyed by user: each period's best (count desc, keyword asc) and
     # each period's best (priority, label) are min(struct) aggregates with a partial step, so
     # the counted rows are shuffled once, by user, and the join is co-partitioned.
     def best(period: int, order: Column, value: Column) -> Column:
         return F.min(F.when(F.col("period") == period, F.struct(order.alias("o"), value.alias("v"))))
 
-    counts = keyword_counts(search, periods)
     neg = -F.col("search_count")
     both = (counts.groupBy("user_id")
             .agg(best(1, neg, F.col("keyword")).alias("b1"), best(2, neg, F.col("keyword")).alias("b2"))

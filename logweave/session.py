@@ -8,7 +8,6 @@ gets a fresh private folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -57,10 +56,6 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([root, *parts]) if parts else root
 
 
-def is_local_path(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:")
-
-
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python file APIs can use the path."""
     if path.startswith("file://"):
@@ -70,11 +65,6 @@ def local_path(path: str) -> str:
     return path
 
 
-def ensure_local_dir(path: str) -> str:
-    os.makedirs(local_path(path), exist_ok=True)
-    return path
-
-
 def output_dir(spark: SparkSession, job: str, source: str) -> str:
     """A stable output folder for ``job`` over one input folder, under the shared folder: a
     rerun over the same input writes to (and overwrites) the same place."""

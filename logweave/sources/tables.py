@@ -31,6 +31,12 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
      .partitionBy(*partition_by).format(fmt).save(path))
 
 
+def store_counts(rows: DataFrame, column: str, path: str) -> DataFrame:
+    """Write the number of rows per value of ``column`` to a table at ``path`` and read it back."""
+    rows.groupBy(column).agg(F.count(F.lit(1)).alias("rows")).coalesce(1).write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def read_if_exists(spark: SparkSession, path: str, schema=None, fmt: str = "parquet") -> DataFrame | None:
     try:
         reader = spark.read.format(fmt)

@@ -3,7 +3,10 @@
 import pytest
 from pyspark.errors import AnalysisException
 
+from logweave.plans.ads import split_tracking
 from logweave.sources.files import read_view_json_days
+from logweave.sources.tables import read_table
+from tests.conftest import data_root
 
 
 def test_viewing_json_keeps_objects_with_ill_typed_fields(spark, tmp_path):
@@ -22,3 +25,13 @@ def test_only_a_missing_folder_is_an_error(spark, tmp_path):
     assert read_view_json_days(spark, str(tmp_path), "20220401", "20220402").count() == 0
     with pytest.raises(AnalysisException):
         read_view_json_days(spark, str(tmp_path / "missing"), "20220401", "20220402")
+
+
+def test_validation_stores_its_counts(spark, tmp_path):
+    tables = f"{data_root()}/odd"
+    tracking = read_table(spark, tables, "tracking")
+    outputs = [str(tmp_path / name) for name in ("clean", "rejects", "checked", "counts")]
+    split_tracking(spark, tracking, read_table(spark, tables, "jobs"), *outputs)
+    counts = {r.reason: r.rows for r in spark.read.parquet(outputs[3]).collect()}
+    assert sum(counts.values()) == tracking.count() and len(counts) > 1
+    assert counts[None] == spark.read.parquet(outputs[0]).count()
