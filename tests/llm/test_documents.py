@@ -73,11 +73,21 @@ def test_repeated_line_runs_keep_their_first_place(documents, texts):
     got, seen = {r.doc_id: r for r in line_dedup.remove_repeated_lines(documents).collect()}, set()
     for i in sorted(texts):
         lines = [x for x in (texts[i] or "").split("\n") if x]
-        gone = _covered(lines, lambda x, _: x in seen or seen.add(x), 3)
+        goes = lambda x: len(x) in (3, len(lines)) or len(" ".join(x).split()) >= 50
+        gone = [any(g) for g in zip(*(_covered(lines, lambda x, _: (x in seen or seen.add(x)) and goes(x), n) for n in (1, 2, 3)))]
         assert (got[i].n_lines, got[i].n_removed) == (len(lines), sum(gone))
     assert got[3].text is None and got[30].n_removed == 0 and got[31].n_removed >= 3
 
 
+def test_short_repeats_go_if_long_or_whole(spark):
+    long, half = " ".join(WORDS * 3), " ".join(WORDS[:13] * 2)
+    rows = {1: f"a\n{long}\nb", 2: f"c\n\n{long}\nd", 3: "hello", 4: "hello", 5: "e\nhello\nf", 6: "e\nhello", 7: "b",
+            8: f"g\n{half}\n{half} h", 9: f"{half}\n{half} h\ni", 10: f"j\n{half}\nk", 11: f"l\n{long}\nm\n{long}"}
+    df = spark.createDataFrame(list(rows.items()), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(df).collect()}
+    assert got == rows | {2: "c\n\nd", 4: "", 6: "", 7: "", 9: "i", 11: "l\nm"}
+
+
 @pytest.mark.parametrize(("width", "percent"), [(3, 85), (5, 80)])
 def test_near_duplicate_components(documents, texts, width, percent):
     sets = {}
