@@ -37,7 +37,6 @@ BASE_KINDS = (
     Kind("hex", r"[0-9a-f]{16,}"),
 )
 OPAQUE = Kind("opaque", r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+", also=("[0-9]", "[A-Z]", "[a-z]"))
-LIVE_OWNERS = 1
 LIVE_REPOSITORIES = 5
 
 _STARTS = """
@@ -75,30 +74,39 @@ def _listed(spans: Column) -> Column:
         ":", c.kind, c.start.cast("string"), c.stop.cast("string"))))
 
 
-def find_secrets(documents: DataFrame, repository: Column, owner: Column) -> DataFrame:
+def find_secrets(documents: DataFrame, repository: Column, owner: Column, content: Column | None = None) -> DataFrame:
     """Credentials of every text: (doc_id, n_<kind> of the base kinds, base_spans, spans, n_live, n_copied).
 
     ``documents`` has a unique doc_id and text. Places are code points, the end exclusive. Base kinds are always in ``spans``;
-    opaque strings are if at most ``LIVE_OWNERS`` owners and ``LIVE_REPOSITORIES`` repositories
-    have them. n_live and n_copied count the document's distinct spans on either side of these limits. A
+    opaque strings are if one owner alone has them, in at most ``LIVE_REPOSITORIES`` repositories.
+    n_live and n_copied count the document's distinct spans on either side of these limits. A
     repository belongs to its owner; null counts as one owner or repository. A null or empty text has no span.
+
+    Documents of equal ``content`` are mirrors and count as one, which any of their owners may have written.
+    Without it every document counts.
     """
+    content = F.col("doc_id") if content is None else content
     shared_dir(documents.sparkSession)
-    kinds = (*BASE_KINDS, OPAQUE)
-    rows = documents.select("doc_id", repository.alias("repository"), owner.alias("owner"),
+    kinds, about = (*BASE_KINDS, OPAQUE), ("doc_id", "repository", "owner", "content")
+    rows = documents.select("doc_id", repository.alias("repository"), owner.alias("owner"), content.alias("content"),
                             F.coalesce("text", F.lit("")).alias("_text"))
     rows = rows.withColumns({f"_m{i}": F.regexp_extract_all("_text", F.lit(k.pattern), F.lit(0))
                              for i, k in enumerate(kinds)})
-    rows = rows.select("doc_id", "repository", "owner", *[_candidates(k, i).alias(k.name) for i, k in enumerate(kinds)])
+    rows = rows.select(*about, *[_candidates(k, i).alias(k.name) for i, k in enumerate(kinds)])
     hashed = lambda c: F.struct(c.start.alias("start"), c.number.alias("number"), c.stop.alias("stop"),
                                 c.kind.alias("kind"), F.sha2(c.value, 256).alias("value"))
-    rows = rows.select("doc_id", "repository", "owner", *[F.transform(k.name, hashed).alias(k.name) for k in kinds]).checkpoint()
-    found = rows.select("doc_id", "repository", "owner", F.inline(F.concat(*[F.col(k.name) for k in kinds])))
-    shared = (found.groupBy("value", "owner", "repository").agg(F.lit(1).alias("one"))
-              .groupBy("value", "owner").agg(F.count("*").alias("n"))
-              .groupBy("value").agg(F.count("*").alias("owners"), F.sum("n").alias("repositories"))
+    rows = rows.select(*about, *[F.transform(k.name, hashed).alias(k.name) for k in kinds]).checkpoint()
+    found = rows.select(*about, F.inline(F.concat(*[F.col(k.name) for k in kinds])))
+    contents = (found.groupBy("value", "content").agg(F.lit(1).alias("one"))
+                .groupBy("value").agg(F.count("*").alias("contents")))
+    # The owner with most of a value's contents is its only one if that is all of them.
+    most = (found.groupBy("value", "owner", "content").agg(F.min("repository").alias("repository"))
+            .groupBy("value", "owner", "repository").agg(F.count("*").alias("n"))
+            .groupBy("value", "owner").agg(F.sum("n").alias("n"), F.count("*").alias("repositories"))
+            .groupBy("value").agg(F.min(F.struct((-F.col("n")).alias("less"), "repositories")).alias("most")))
+    shared = (most.join(contents, "value")
               .select(F.concat("value", F.lit("")).alias("value"),
-                      ((F.col("owners") <= LIVE_OWNERS) & (F.col("repositories") <= LIVE_REPOSITORIES)).alias("live")))
+                      ((F.col("most.less") == -F.col("contents")) & (F.col("most.repositories") <= LIVE_REPOSITORIES)).alias("live")))
     span = F.struct("start", "number", "stop", "kind")
     judged = (found.join(shared, "value").groupBy("doc_id")
               .agg(F.collect_set(F.when(F.col("live") | (F.col("kind") != OPAQUE.name), span)).alias("spans"),
@@ -113,7 +121,7 @@ def find_secrets(documents: DataFrame, repository: Column, owner: Column) -> Dat
 
 def secrets_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credentials in every document. Documents come without repositories, so each stands for its
-    own, owned by its source."""
-    found = find_secrets(read_table(spark, tables_dir, "documents"), F.col("doc_id"), F.col("source"))
+    own, owned by its source; exact copies of a text are mirrors."""
+    found = find_secrets(read_table(spark, tables_dir, "documents"), F.col("doc_id"), F.col("source"), F.sha2("text", 256))
     return found.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("base_spans", 256).alias("base_sha256"),
                         "spans", "n_live", "n_copied")

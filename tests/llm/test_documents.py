@@ -190,6 +190,17 @@ def test_secrets_by_ownership(spark):
     assert [got[i].spans for i in (1, 6, 7)] == [""] * 3 and got[1].n_assign == 0
 
 
+def test_mirrored_documents_keep_their_secrets(spark, scratch):
+    # The credentials are made up for the test.
+    mirrored, repeated, shared, partly = (f"Zq7{x}" * 5 for x in "aBcD")
+    rows = [(1, mirrored, "a"), (2, mirrored, "b"), *[(i, repeated, "a") for i in range(3, 10)],
+            (10, f"{shared} x", "a"), (11, f"{shared} y", "b"), (12, partly, "a"), (13, partly, "b"), (14, f"{partly} z", "b"),
+            *[(i, f"{'Zq7e' * 5} {i}", "a") for i in range(20, 26)]]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{scratch}/mirrors/documents.parquet")
+    got = {r.doc_id: r.spans for r in secrets.secrets_from_tables(spark, f"{scratch}/mirrors").collect()}
+    assert got == {i: "" if i in (10, 11) or i >= 20 else "opaque:0:20" for i, _, _ in rows}
+
+
 def test_language_labels_follow_the_words(spark):
     rng = random.Random(2)
     sounds = {"aa": ["ka", "ra", "mo"], "bb": ["ix", "ep", "üt"]}
