@@ -33,8 +33,10 @@ _BLOCKS = set("address article aside blockquote body caption center dd details d
               "footer form h1 h2 h3 h4 h5 h6 header hgroup html li main menu nav ol p pre section summary table tbody td "
               "tfoot th thead tr ul".split())
 #: Elements whose text is never shown as page text.
-_DROPPED = set("head title script style noscript template svg math iframe object audio video canvas select textarea button "
-               "datalist".split())
+_DROPPED = set("head title script style noscript template svg iframe object audio video canvas select textarea button "
+               "datalist annotation annotation-xml".split())
+#: Blocks inside these do not end the paragraph around them.
+_SEALED = {"button", "object", "template", "noscript"}
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: A start tag ends an open element of these names before it.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
@@ -66,8 +68,9 @@ class PageTree(HTMLParser):
         for at in range(len(self.open) - 1, 0, -1):
             if self.open[at][0] in names:
                 self.dropped -= sum(name in _DROPPED for name, _ in self.open[at:])
+                if self.run is not None and self.parent[self.run] >= self.open[at][1]:
+                    self.run = None
                 del self.open[at:]
-                self.run = None
                 return
             if self.open[at][0] in holders:
                 return
@@ -79,13 +82,14 @@ class PageTree(HTMLParser):
             self.handle_data(" ")
         elif tag in _BLOCKS or tag in _DROPPED:
             if tag in _BLOCKS and tag not in _ENDS:
-                self._close_to({"p"}, _BLOCKS - {"p"})
+                self._close_to({"p"}, _BLOCKS - {"p"} | _SEALED)
             self._close_to(_ENDS.get(tag, set()), _HOLDERS.get(tag, set()))
             words = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", " ".join(
                 v for k, v in attrs if v and k in ("class", "id", "role"))).lower())
             self.open.append((tag, self._add([f"tag {tag}", *(f"class {w}" for w in words[:12])], None)))
             self.dropped += tag in _DROPPED
-            self.link, self.run = False, None
+            if not self.dropped:  # what is dropped leaves the text around it in one run
+                self.link, self.run = False, None
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":

@@ -226,6 +226,16 @@ def test_main_text_of_other_layouts(spark):
     assert [r.text for r in page_text.extract_main_text(df, model).orderBy("page_id").collect()] == ["", "", "A & b\n\nc d"]
 
 
+@pytest.mark.parametrize(("html", "texts"), [
+    ("<p>If <math><semantics><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></semantics></math> then<p>b", ["If x=2 then", "b"]),
+    ("<p>a <svg><title>t</title><path/></svg>b <button><div>c</div></button>d</p>e", ["a b d", "e"]),
+    ("<div>a<script>x</script> b<p>c</p>d<select><option>x</select> e</div>f", ["a b", "c", "d e", "f"]),
+    ("<ul><li>a <select><option>x<li>b</ul><p>c <svg><path><p>d", ["a", "b", "c", "d"]),
+])
+def test_dropped_elements_leave_the_text_around_them_whole(html, texts):
+    assert [t for t in page_text.PageTree(html).text if t] == texts
+
+
 def test_digests_of_the_tables(spark):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     pattern = re.compile(r"[^\x20\x09-\x0D]+")
