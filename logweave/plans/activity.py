@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logweave.operators.aggregates import count_distinct_with_null
 from logweave.operators.relational import add_struct_field, filter_shorter_than, project_nested
+from logweave.session import shared_dir
 from logweave.sources.tables import read_table
 
 FLAT_PATHS = {
@@ -94,3 +95,38 @@ def activity_dedupe(events: DataFrame) -> DataFrame:
 
 def activity_dedupe_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity_dedupe(read_table(spark, tables_dir, "activity_event"))
+
+
+def repository_influence(events: DataFrame, follow: float = 0.85, precision: float = 1e-5, steps_per_pass: int = 4) -> DataFrame:
+    """How readily people lead from other repositories to each one: (repo_id, repo_name, events, influence).
+
+    A step goes from a repository to one of its people, all equally likely, and on to the repository of one of
+    that person's events. Influence is the share of visits in the long run, if every move is such a step with
+    probability ``follow`` and a jump to any repository otherwise. The ranks are stepped on until no value changes by more than
+    ``precision`` of itself. Repeated events count once; those without an actor or repository don't count.
+    """
+    shared_dir(events.sparkSession)
+    known = (events.select("id", F.col("actor.id").alias("actor_id"), F.col("repo.id").alias("repo_id"), F.col("repo.name").alias("name"))
+             .filter("actor_id is not null and repo_id is not null").dropDuplicates(["id"]))
+    pairs = known.groupBy("repo_id", "actor_id").agg(F.count("*").alias("n"), F.min("name").alias("name")).checkpoint()
+    repos = pairs.groupBy("repo_id").agg(F.min("name").alias("repo_name"), F.sum("n").alias("events"), F.count("*").alias("actors")).checkpoint()
+    actors = pairs.groupBy("actor_id").agg(F.sum("n").alias("total"))
+    # What a visit to a repository hands to each of its people, and they to each of theirs.
+    links = (pairs.join(repos.select("repo_id", "actors"), "repo_id").join(actors, "actor_id")
+             .select("repo_id", "actor_id", (1 / F.col("actors")).alias("to_actor"), (F.col("n") / F.col("total")).alias("to_repo")).checkpoint())
+    n = max(1, repos.count())
+    ranks, change = repos.select("repo_id", F.lit(1 / n).alias("influence")), 1.0
+    while change > precision:
+        before = ranks
+        for _ in range(steps_per_pass):
+            people = links.join(ranks, "repo_id").groupBy("actor_id").agg(F.sum(F.col("influence") * F.col("to_actor")).alias("visits"))
+            ranks = (links.join(people, "actor_id").groupBy("repo_id")
+                     .agg(((1 - follow) / n + follow * F.sum(F.col("visits") * F.col("to_repo"))).alias("influence")))
+        ranks = ranks.checkpoint()
+        moved = ranks.join(before.withColumnRenamed("influence", "was"), "repo_id")
+        change = moved.agg(F.max(F.abs(F.col("influence") / F.col("was") - 1))).first()[0] or 0.0
+    return repos.join(ranks, "repo_id").select("repo_id", "repo_name", "events", "influence")
+
+
+def repository_influence_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return repository_influence(read_table(spark, tables_dir, "activity_event"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from logweave.functions.timeuuid import (MICROS_PER_DAY, MICROS_PER_HOUR, floor_div, is_time_uuid, time_uuid_micros,
                                          utc_date_from_micros, utc_hour_from_micros, utc_text)
 from logweave.operators.aggregates import expand_copies
+from logweave.operators.asof import latest_before
 from logweave.sources.tables import ChangelogTable, overwrite_partitions, read_table, store_counts
 
 # event kinds the funnel counts, matched exactly ('Click' is not a click)
@@ -447,6 +448,25 @@ def tracking_late_arrivals_from_tables(spark: SparkSession, tables_dir: str) ->
     return tracking_late_arrivals(read_table(spark, tables_dir, "tracking_landing"))
 
 
+def conversion_attribution(tracking: DataFrame, slot_minutes: int = 10) -> DataFrame:
+    """Every conversion with the last click on its job before it, however long before. Of clicks at the same time
+    the largest publisher_id counts, then the largest campaign_id. Without such a click, its columns are NULL.
+
+    ``slot_minutes`` sets how finely a busy job's rows are spread over tasks; it does not change the result.
+    """
+    events = funnel_events(tracking, ["click", "conversion"]).withColumnRenamed("event_micros", "at")
+    conversions = events.filter("custom_track = 'conversion'").select("create_time", "job_id", "at", "event_time")
+    clicks = events.filter("custom_track = 'click'").select("job_id", "at", "publisher_id", "campaign_id")
+    credited = latest_before(conversions, clicks, ["job_id"], "at", slot_minutes * 60_000_000)
+    return credited.select("create_time", "job_id", F.col("event_time").alias("conversion_time"),
+                           F.timestamp_micros("latest.at").alias("click_time"), "latest.publisher_id", "latest.campaign_id",
+                           ((F.col("at") - F.col("latest.at")) / MICROS_PER_HOUR).alias("hours_to_convert"))
+
+
+def conversion_attribution_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return conversion_attribution(read_table(spark, tables_dir, "tracking"))
+
+
 def load_tracking_export(spark: SparkSession, export: DataFrame, rows_path: str, funnel_path: str) -> DataFrame:
     """Store an export of the tracking log by ``event_date``, the UTC day of its time UUID (NULL if
     that is invalid), and the hourly funnel of the stored rows by day. Returns the stored rows.

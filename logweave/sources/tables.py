@@ -74,6 +74,10 @@ class ChangelogTable:
         rows = self._newest(before)
         return None if rows is None else rows.drop("batch_id")
 
+    def written(self, batch_id: int) -> DataFrame:
+        """The rows of one batch, as stored."""
+        return self.spark.read.parquet(f"{self.path}/batches").filter(F.col("batch_id") == batch_id).drop("batch_id")
+
     def compact(self, before: int) -> None:
         """Fold all batches earlier than ``before`` into one snapshot. They must be finished: a
         replay of one of them would no longer be seen."""

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from logweave.plans import jobs, search, viewing
+from logweave.plans import activity, jobs, search, viewing
 from logweave.sources.tables import read_table
 from tests.conftest import data_root
 from tests.oracle import duck
@@ -162,3 +162,34 @@ def test_tag_titles_reproducible(spark, tables):
         head, _, num = t.rpartition(": ")
         assert head == titles[i] and num.isdigit() and 0 <= int(num) <= 1000 and str(int(num)) == num
     assert sum(a[i] != c[i] for i in a) > 0.9 * len(a)
+
+
+def _influence(events):
+    """Long-run visits by solving the whole system at once."""
+    events = list({e[0]: e for e in events if e[1] is not None and e[2] is not None}.values())
+    repos, counts = sorted({r for _, _, r in events}), defaultdict(Counter)
+    for _, actor, repo in events:
+        counts[actor][repo] += 1
+    people = Counter(r for c in counts.values() for r in c)
+    place, step = {r: i for i, r in enumerate(repos)}, np.zeros((len(repos), len(repos)))
+    for c in counts.values():
+        for a in c:
+            for b, n in c.items():
+                step[place[b], place[a]] += n / c.total() / people[a]
+    return dict(zip(repos, np.linalg.solve(np.eye(len(repos)) - 0.85 * step, np.full(len(repos), 0.15 / len(repos)))))
+
+
+@pytest.mark.parametrize("source", ["made up", "odd"])
+def test_influence_matches_a_dense_solution(spark, source):
+    if source == "odd":
+        df = read_table(spark, os.path.join(data_root(), "odd"), "activity_event")
+    else:
+        rng = random.Random(2)
+        rows = [(str(i), (rng.randrange(40) or None,), (int(rng.paretovariate(0.6)) % 60, "n")) for i in range(300)]
+        df = spark.createDataFrame(rows + rows[:50] + [("x", None, (1, "n")), ("y", (99,), (1000, None))],
+                                   "id string, actor struct<id:long>, repo struct<id:long,name:string>")
+    exact = _influence([tuple(r) for r in df.selectExpr("id", "actor.id as a", "repo.id as r").collect()])
+    got = activity.repository_influence(df).collect()
+    assert {r.repo_id for r in got} == set(exact) and len(got) == len(exact)
+    assert all(abs(r.influence / exact[r.repo_id] - 1) < 1e-3 for r in got) and abs(sum(r.influence for r in got) - 1) < 1e-6
+    assert activity.repository_influence(df.limit(0)).count() == 0
