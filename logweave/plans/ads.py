@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logweave.functions.timeuuid import (MICROS_PER_DAY, MICROS_PER_HOUR, floor_div, is_time_uuid, time_uuid_micros,
+from logweave.functions.timeuuid import (MICROS_PER_HOUR, floor_div, is_time_uuid, time_uuid_micros,
                                          utc_date_from_micros, utc_hour_from_micros, utc_text)
 from logweave.operators.aggregates import expand_copies
 from logweave.operators.asof import latest_before
@@ -38,8 +38,9 @@ FACT_SOURCE = "Cassandra"  # where the tracking log is kept
 TRACKING_SCHEMA = ("create_time string, bid double, campaign_id bigint, custom_track string, group_id bigint, "
                    "job_id bigint, publisher_id bigint, ts string, dl string, ua string")
 
-# Holds every digit of a bid from a millionth to 10**20. A larger number is no price and counts as missing.
+# Holds every digit of a bid from a millionth to _LARGE, and sums of a hundred million such bids.
 _BID = "decimal(38,18)"
+_LARGE = 1e12
 
 
 def decoded_events(tracking: DataFrame) -> DataFrame:
@@ -79,11 +80,24 @@ def half_up_mean(total: str, n: str, digits: int = 2) -> Column:
     return F.expr(f"CASE WHEN {n} > 0 THEN CAST(sign({total}) * CAST({rounded} AS DOUBLE) / {unit} AS DOUBLE) END")
 
 
+def _bid_sums(bid: Column) -> list[Column]:
+    """Sums of bids: ``__spend`` exactly, and ``__large`` of those that no decimal sum could hold, as doubles."""
+    large = F.abs(bid) >= _LARGE
+    return [F.sum(F.when(~large, bid.try_cast(_BID))).alias("__spend"), F.sum(F.when(large, bid)).alias("__large")]
+
+
+def _spend() -> Column:
+    """Both sums of bids together; NULL if there was no bid."""
+    exact = F.col("__spend").cast("double")
+    return F.coalesce(exact + F.col("__large"), F.col("__large"), exact)
+
+
 def _funnel_aggregates() -> list[Column]:
     click = F.col("custom_track") == "click"
+    bid = F.when(click, F.col("bid"))
     return [
-        F.sum(F.when(click, F.col("bid").try_cast(_BID))).alias("__spend"),
-        F.count(F.when(click, F.col("bid").try_cast(_BID))).alias("__bids"),
+        *_bid_sums(bid),
+        F.count(bid).alias("__bids"),
         _kind_count("click").alias("clicks"),
         _kind_count("qualified").alias("qualified_application"),
         _kind_count("unqualified").alias("disqualified_application"),
@@ -92,8 +106,8 @@ def _funnel_aggregates() -> list[Column]:
 
 
 def _finish_funnel(agg: DataFrame, keys: list[str]) -> DataFrame:
-    return agg.select(*keys, half_up_mean("__spend", "__bids").alias("bid_set"),
-                      F.col("__spend").cast("double").alias("spend_hour"), "clicks", "qualified_application",
+    mean = F.when(F.col("__large").isNull(), half_up_mean("__spend", "__bids")).otherwise(F.round(_spend() / F.col("__bids"), 2))
+    return agg.select(*keys, mean.alias("bid_set"), _spend().alias("spend_hour"), "clicks", "qualified_application",
                       "disqualified_application", "conversion")
 
 
@@ -240,8 +254,8 @@ def split_tracking(spark: SparkSession, tracking: DataFrame, jobs: DataFrame, cl
     return store_counts(checked, "reason", counts_path)
 
 
-def _money(total: Column) -> Column:
-    return F.coalesce(total, F.lit(0).cast(_BID)).cast("double")
+def _money() -> Column:
+    return F.coalesce(_spend(), F.lit(0.0))
 
 
 def campaign_daily_performance(tracking: DataFrame) -> DataFrame:
@@ -249,12 +263,11 @@ def campaign_daily_performance(tracking: DataFrame) -> DataFrame:
     ev = funnel_events(tracking)
     click = F.col("custom_track") == "click"
     agg = ev.groupBy("campaign_id", "dates").agg(
-        F.count_if(click).alias("clicks"),
-        F.sum(F.when(click, F.col("bid").try_cast(_BID))).alias("__spend"),
+        F.count_if(click).alias("clicks"), *_bid_sums(F.when(click, F.col("bid"))),
         F.count_if(F.col("custom_track") == "qualified").alias("qualified"),
         F.count_if(F.col("custom_track") == "unqualified").alias("unqualified"),
         F.count_if(F.col("custom_track") == "conversion").alias("conversions"))
-    return agg.select("campaign_id", "dates", "clicks", _money(F.col("__spend")).alias("spend"), "qualified",
+    return agg.select("campaign_id", "dates", "clicks", _money().alias("spend"), "qualified",
                       "unqualified", "conversions",
                       F.when(F.col("clicks") > 0, F.col("conversions") / F.col("clicks")).alias("conversion_rate"))
 
@@ -272,15 +285,15 @@ def company_daily_spend(tracking: DataFrame, jobs: DataFrame) -> DataFrame:
     ev = funnel_events(tracking)
     click = F.col("custom_track") == "click"
     per_job = ev.groupBy("job_id", "dates").agg(
-        F.sum(F.when(click, F.col("bid").try_cast(_BID))).alias("__spend"),
+        *_bid_sums(F.when(click, F.col("bid"))),
         F.count_if(click).alias("__clicks"),
         F.count_if(F.col("custom_track") == "conversion").alias("__conv"))
     dim = job_companies(jobs).dropDuplicates(["job_id"])
     joined = per_job.join(dim, "job_id", "left")
     agg = joined.groupBy("company_id", "dates").agg(
-        F.sum("__spend").alias("__spend"), F.sum("__clicks").alias("clicks"), F.sum("__conv").alias("conversions"),
+        F.sum("__spend").alias("__spend"), F.sum("__large").alias("__large"), F.sum("__clicks").alias("clicks"), F.sum("__conv").alias("conversions"),
         F.count("job_id").alias("jobs"))
-    return agg.select("company_id", "dates", _money(F.col("__spend")).alias("spend"),
+    return agg.select("company_id", "dates", _money().alias("spend"),
                       F.col("clicks").cast("bigint"), F.col("conversions").cast("bigint"), "jobs")
 
 
@@ -400,10 +413,10 @@ def job_response_times(tracking: DataFrame, jobs: DataFrame, salts: int = 64) ->
     salted = (firsts.filter("qualified is not null")
               .select("job_id", "qualified", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt")))
     before = (events.filter(F.col("custom_track") == "click")
-              .select("job_id", "event_micros", F.col("bid").try_cast(_BID).alias("bid"),
+              .select("job_id", "event_micros", "bid",
                       F.pmod(F.hash("create_time"), F.lit(salts)).alias("salt"))
               .join(salted, ["job_id", "salt"]).filter("event_micros < qualified")
-              .groupBy("job_id").agg(F.count(F.lit(1)).alias("clicks"), F.sum("bid").alias("spend")))
+              .groupBy("job_id").agg(F.count(F.lit(1)).alias("clicks"), *_bid_sums(F.col("bid"))))
     answered = F.col("qualified").isNotNull()
     return (jobs.select(F.col("id").alias("job_id"), "company_id")
             .join(firsts, "job_id", "left").join(before, "job_id", "left")
@@ -412,7 +425,7 @@ def job_response_times(tracking: DataFrame, jobs: DataFrame, salts: int = 64) ->
                     F.timestamp_micros("conversion").alias("first_conversion"),
                     ((F.col("qualified") - F.col("click")) / MICROS_PER_HOUR).alias("hours_to_qualified"),
                     F.when(answered, F.coalesce("clicks", F.lit(0))).alias("clicks_to_qualified"),
-                    F.when(answered, _money(F.col("spend"))).alias("spend_to_qualified")))
+                    F.when(answered, _money()).alias("spend_to_qualified")))
 
 
 def job_response_times_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -424,20 +437,20 @@ def tracking_late_arrivals(landing: DataFrame) -> DataFrame:
     latest of them was behind the newest event landed before it.
 
     Rows are first reduced to one per landing time and event hour. The newest event before a landing
-    time is the larger of two running maxima: over earlier days, and within the day.
+    time is the larger of two running maxima: over earlier ten-minute slots, and within the slot.
     """
     events = landing.select(time_uuid_micros(F.col("create_time")).alias("at"),
                             F.unix_micros(F.col("landed_at").cast("timestamp")).alias("landed")).filter("at is not null")
     groups = events.groupBy("landed", floor_div(F.col("at"), MICROS_PER_HOUR).alias("hour")).agg(
         F.count(F.lit(1)).alias("n"), F.min("at").alias("oldest"), F.max("at").alias("newest"))
-    groups = groups.withColumn("day", floor_div(F.col("landed"), MICROS_PER_DAY))
-    # One row per day: small enough for one running maximum.
-    days = groups.groupBy("day").agg(F.max("newest").alias("newest")).selectExpr(
-        "day", "max(newest) over (order by day rows between unbounded preceding and 1 preceding) as days_before")
-    earlier = Window.partitionBy("day").orderBy("landed").rangeBetween(Window.unboundedPreceding, -1)
-    seen = F.greatest("days_before", F.max("newest").over(earlier))
+    groups = groups.withColumn("slot", floor_div(F.col("landed"), MICROS_PER_HOUR // 6))
+    # One row per slot: small enough for one running maximum.
+    slots = groups.groupBy("slot").agg(F.max("newest").alias("newest")).selectExpr(
+        "slot", "max(newest) over (order by slot rows between unbounded preceding and 1 preceding) as slots_before")
+    earlier = Window.partitionBy("slot").orderBy("landed").rangeBetween(Window.unboundedPreceding, -1)
+    seen = F.greatest("slots_before", F.max("newest").over(earlier))
     late = floor_div(F.col("seen"), MICROS_PER_HOUR) > F.col("hour")
-    return (groups.join(days, "day").withColumn("seen", seen).groupBy("hour")
+    return (groups.join(slots, "slot").withColumn("seen", seen).groupBy("hour")
             .agg(F.sum("n").alias("row_count"), F.sum(F.when(late, F.col("n")).otherwise(0)).alias("late_rows"),
                  F.max(F.when(late, F.col("seen") - F.col("oldest"))).alias("behind"))
             .select(F.timestamp_micros(F.col("hour") * MICROS_PER_HOUR).alias("event_hour"), "row_count", "late_rows",

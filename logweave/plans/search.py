@@ -136,7 +136,8 @@ def search_shift_preview_from_tables(spark: SparkSession, tables_dir: str) -> Da
 
 def interest_transition_matrix(shift: DataFrame) -> DataFrame:
     """Users per (period-one label, period-two label) pair, NULL a value on either side."""
-    total = shift.select(F.count(F.lit(1))).scalar()
+    # The window holds one row per pair of labels.
+    total = F.sum("users").over(Window.partitionBy())
     return (shift.groupBy("category_t6", "category_t7").agg(F.count(F.lit(1)).alias("users"))
             .select("category_t6", "category_t7", "users", (F.col("users") / total).alias("share")))
 
@@ -186,12 +187,11 @@ def keyword_token_counts(search: DataFrame, periods=DEFAULT_PERIODS) -> DataFram
     """Lower-cased space-separated tokens per period: occurrences and rows containing each."""
     rows = with_period(search.filter(F.col("keyword").isNotNull()), periods)
     toks = rows.select("period", F.array_remove(split_on_space(simple_lower(F.col("keyword"))), "").alias("t"))
-    # every token counts once towards occurrences; each row's distinct tokens once towards searches
-    every = toks.select("period", F.explode("t").alias("token"), F.lit(1).alias("o"), F.lit(0).alias("s"))
-    distinct = toks.select("period", F.explode(F.array_distinct("t")).alias("token"), F.lit(0).alias("o"),
-                           F.lit(1).alias("s"))
-    return (every.unionByName(distinct).groupBy("period", "token")
-            .agg(F.sum("o").cast("bigint").alias("occurrences"), F.sum("s").cast("bigint").alias("searches")))
+    # A row counts as a search for a token at the token's first place in it.
+    first = F.array_position("t", F.col("token")) == F.col("at") + 1
+    return (toks.select("period", "t", F.posexplode("t").alias("at", "token"))
+            .select("period", "token", first.alias("first")).groupBy("period", "token")
+            .agg(F.count(F.lit(1)).alias("occurrences"), F.count_if("first").alias("searches")))
 
 
 def keyword_token_counts_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -342,35 +342,32 @@ def approx_keyword_heavy_hitters_from_tables(spark: SparkSession, tables_dir: st
     return keyword_heavy_hitters(read_table(spark, tables_dir, "search_log"))
 
 
-def period_user_features(search: DataFrame, test_account: DataFrame, periods=DEFAULT_PERIODS) -> DataFrame:
-    """(period, user_id, features) for every non-test user with searches in a period."""
+def period_user_features(search: DataFrame, test_account: DataFrame, periods=DEFAULT_PERIODS, buckets: int = 4096) -> DataFrame:
+    """(period, user_id, features) for every non-test user with searches in a period. Words share ``buckets`` features."""
     from logweave.operators.classify import token_features
     excluded = test_account.select("user_id").filter(F.col("user_id").isNotNull()).distinct()
     rows = (with_period(search.filter(F.col("user_id").isNotNull()), periods)
             .join(excluded, "user_id", "left_anti"))
     users = rows.select("period", "user_id").distinct()
-    feats = token_features(rows.filter(F.col("keyword").isNotNull()), ["period", "user_id"], "keyword")
-    # users whose searches hold no token still get an all-zero vector
-    from logweave.operators.classify import FEATURE_DIMS, sparse_counts
-    zero = sparse_counts(FEATURE_DIMS)(F.array().cast("array<struct<b:int,c:double>>"))
-    return (users.join(feats, ["period", "user_id"], "left")
-            .select("period", "user_id", F.coalesce(F.col("features"), zero).alias("features")))
+    feats = token_features(rows.filter(F.col("keyword").isNotNull()), ["period", "user_id"], "keyword", buckets)
+    # users whose searches hold no token have no feature, but still count
+    return users.join(feats, ["period", "user_id"], "left")
 
 
 def search_label_classifier(search: DataFrame, user_label: DataFrame, test_account: DataFrame,
-                            periods=DEFAULT_PERIODS) -> DataFrame:
+                            periods=DEFAULT_PERIODS, buckets: int = 4096) -> DataFrame:
     """Predicted interest label, with confidence, for every unlabeled searching user in each
     period; one Naive Bayes model per period, trained on the users with a resolved label."""
     from logweave.operators.classify import train_and_predict
     # features feed a label join, an anti join and several model passes: compute them once
-    feats = period_user_features(search, test_account, periods).checkpoint()
+    feats = period_user_features(search, test_account, periods, buckets).checkpoint()
     labels = resolved_labels(user_label).select("period", "user_id", "label")
     labeled = feats.join(labels, ["period", "user_id"])
     unlabeled = feats.join(labels, ["period", "user_id"], "left_anti")
     out = None
     for p in sorted(periods):
         scored = train_and_predict(labeled.filter(F.col("period") == p), unlabeled.filter(F.col("period") == p),
-                                   "label")
+                                   "label", buckets)
         part = scored.select("period", "user_id", "predicted_label", "confidence")
         out = part if out is None else out.unionByName(part)
     return out

@@ -45,7 +45,10 @@ def click_burst_alerts(spark: SparkSession, landing: str, schema, state_path: st
 
     def report(batch: DataFrame, batch_id: int) -> None:
         slots.upsert(batch, batch_id)
-        changed = slots.current().join(slots.written(batch_id).select(*PLACE).distinct(), PLACE, "left_semi")
+        stored = slots.current()
+        if stored is None:  # no click so far
+            return
+        changed = stored.join(slots.written(batch_id).select(*PLACE).distinct(), PLACE, "left_semi")
         # All bursts of a place are one row, so a burst that has merged into another goes with the old row.
         alerts.upsert(bursts_of_slots(changed, gap, least).groupBy(*PLACE).agg(
             F.collect_list(F.struct("start", "end", "clicks")).alias("bursts")), batch_id)
@@ -55,5 +58,8 @@ def click_burst_alerts(spark: SparkSession, landing: str, schema, state_path: st
 
 def read_alerts(spark: SparkSession, state_path: str) -> DataFrame:
     """One row per burst: (publisher_id, job_id, burst_start, burst_end, clicks)."""
-    return (ChangelogTable(spark, f"{state_path}/alerts", PLACE).current().select(*PLACE, F.explode("bursts").alias("b"))
+    stored = ChangelogTable(spark, f"{state_path}/alerts", PLACE).current()
+    if stored is None:
+        stored = spark.createDataFrame([], "publisher_id long, job_id long, bursts array<struct<start:long,end:long,clicks:long>>")
+    return (stored.select(*PLACE, F.explode("bursts").alias("b"))
             .select(*PLACE, F.timestamp_micros("b.start").alias("burst_start"), F.timestamp_micros("b.end").alias("burst_end"), "b.clicks"))

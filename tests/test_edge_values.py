@@ -17,13 +17,15 @@ HOUR = "c232ab00-9414-11ec-b3c8-9f6bdeced846"
 
 
 @pytest.mark.parametrize(("bids", "mean"), [
-    ([1.00499999999999], 1.0), ([1.005], 1.01), ([1e11, 1e11], 1e11), ([1e30, 2.0], 2.0), ([0.01, 0.02], 0.02),
+    ([1.00499999999999], 1.0), ([1.005], 1.01), ([1e11, 1e11], 1e11), ([1e30, 2.0], 5e29), ([9e19, 9e19, None], 9e19), ([1e20], 1e20), ([0.01, 0.02], 0.02),
     ([-1.005], -1.01), ([1.0, 1.0, 1.01], 1.0), ([None], None), ([0.005, 0.0, 0.0], 0.0)])
 def test_mean_bid_is_exact(spark, bids, mean):
     rows = [(HOUR, "click", b, 1, 1, 1, 1) for b in bids]
     log = spark.createDataFrame(rows, "create_time string, custom_track string, bid double, job_id long, campaign_id long, "
                                       "group_id long, publisher_id long")
-    assert ads.hourly_ad_funnel(log).first().bid_set == mean
+    got, known = ads.hourly_ad_funnel(log).first(), [b for b in bids if b is not None]
+    assert got.bid_set == mean and got.clicks == len(bids)
+    assert got.spend_hour == (pytest.approx(sum(known)) if known else None)
 
 
 def test_a_final_newline_is_no_match(spark):

@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from logweave.plans.ads import split_tracking
-from logweave.sources.files import read_view_json_days
+from logweave.sources.files import read_document_store, read_view_json_days
 from logweave.sources.tables import read_table
 from tests.conftest import data_root
 
@@ -35,3 +35,30 @@ def test_validation_stores_its_counts(spark, tmp_path):
     counts = {r.reason: r.rows for r in spark.read.parquet(outputs[3]).collect()}
     assert sum(counts.values()) == tracking.count() and len(counts) > 1
     assert counts[None] == spark.read.parquet(outputs[0]).count()
+
+
+def test_documents_come_back_from_their_export(spark, tmp_path):
+    events = read_table(spark, f"{data_root()}/odd", "activity_event")
+    events.write.json(str(tmp_path / "export"))
+    got = read_document_store(spark, "json", path=str(tmp_path / "export"))
+    assert got.schema.simpleString() == events.schema.simpleString()
+    assert got.exceptAll(events).count() == events.exceptAll(got).count() == 0
+
+
+def test_named_sheets_are_read_in_one_pass(tmp_path):
+    import zipfile
+
+    from logweave.sources.workbooks import decode_workbook
+    main, relations = "http://schemas.openxmlformats.org/spreadsheetml/2006/main", "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    names = ["a", "b", "c"]
+    with zipfile.ZipFile(tmp_path / "book.xlsx", "w") as book:
+        book.writestr("xl/workbook.xml", f'<workbook xmlns="{main}" xmlns:r="{relations}"><sheets>' + "".join(
+            f'<sheet name="{n}" r:id="r{n}"/>' for n in names) + "</sheets></workbook>")
+        book.writestr("xl/_rels/workbook.xml.rels", '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">' + "".join(
+            f'<Relationship Id="r{n}" Target="{n}.xml"/>' for n in names) + "</Relationships>")
+        for n in names:
+            book.writestr(f"xl/{n}.xml", f'<worksheet xmlns="{main}"><sheetData>' + "".join(
+                f'<row r="{r}"><c r="A{r}" t="inlineStr"><is><t>{n}{r}</t></is></c></row>' for r in (1, 2)) + "</sheetData></worksheet>")
+    content = (tmp_path / "book.xlsx").read_bytes()
+    assert list(decode_workbook("x", content, ["c", "a", "missing"])) == [("x", "a", 2, {"a1": "a2"}), ("x", "c", 2, {"c1": "c2"})]
+    assert [row[1] for row in decode_workbook("x", content)] == ["a"]
