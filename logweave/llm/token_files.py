@@ -9,12 +9,14 @@ executor leaves no half-written file.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import struct
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator
+from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -86,62 +88,54 @@ class TokenBlock:
         return out
 
 
-class WordTokenizer:
-    """Token ids of whole texts by a byte-level tokenizer of the ``tokenizers`` library.
+#: Text whose letters, digits and spaces are the same in every version of Unicode: Latin, and general punctuation.
+_SETTLED = re.compile("[\0-\u024f\u2010-\u2027\u2030-\u205e]*")
+_SPACE, _NUMBER = "\\t-\\r \x85\xa0", "0-9\xb2\xb3\xb9\xbc-\xbe"
+#: Where the byte-level pre-tokenizer parts text: English endings, then runs of letters, of digits and of anything else
+#: with a space before them, then white space.
+_PIECES = re.compile(f"'(?:[stmd]|re|ve|ll)| ?[^\\W_{_NUMBER}]+| ?[{_NUMBER}]+| ?(?:[^\\w{_SPACE}]|_)+"
+                     f"|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
-    Such a tokenizer never joins across a single space between two other characters, so a text
-    splits there and every distinct word goes through the library once. Strings that look like
-    special tokens are ordinary text.
+
+class CachedTokenizer(dict):
+    """Token ids of whole texts by a byte-level tokenizer of the ``tokenizers`` library, the same as the library's own.
+
+    Most of the library's time goes into parting texts and keeping track of positions. Here a text is parted by a pattern, and
+    each distinct piece goes through the library's model once; the dictionary holds their ids. Texts with special
+    tokens or rarer characters go through the library as a whole, as do all texts of a tokenizer that prepares them otherwise.
     """
 
-    def __init__(self, path: str, cached_words: int = 200_000):
+    def __init__(self, path: str, cached: int = 300_000):
         from tokenizers import Tokenizer
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.library = Tokenizer.from_file(path)
-        self.library.encode_special_tokens = True
-        size = self.library.get_vocab_size()
-        self.spaced = np.array([(self.library.id_to_token(i) or "").startswith("Ġ") for i in range(size)])
-        # A full cache is set aside; words met again move to the new one, and rare ones go with the old.
-        self.cached_words, self.cache, self.earlier = cached_words, {}, {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.library.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, np.uint32).tobytes() for x in found]
-
-    def _learn(self, words: list[str]) -> None:
-        """Cache the ids of each word with a space before it, many words to a call."""
-        groups = [words[i:i + 1000] for i in range(0, len(words), 1000)]
-        for group, data in zip(groups, self._encode([" " + " ".join(g) for g in groups])):
-            starts = (np.flatnonzero(self.spaced[np.frombuffer(data, np.uint32)]) * 4).tolist()
-            if len(starts) != len(group):
-                raise ValueError("this tokenizer joins text across spaces")
-            ends = [*starts[1:], len(data)]
-            self.cache.update(zip(group, map(data.__getitem__, map(slice, starts, ends))))
-
-    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit integers; a null text has none."""
-        parts = [(x or "").split(" ") for x in texts]
-        if len(self.cache) > self.cached_words:
-            self.earlier, self.cache = self.cache, {}
-        new = set().union(*parts).difference(self.cache)
-        known = self.earlier.keys() & new
-        self.cache.update(zip(known, map(self.earlier.__getitem__, known)))
-        self._learn([w for w in new - known if w and w.strip() == w])
-        heads = self._encode([p[0] for p in parts])
-        out = []
-        for head, p in zip(heads, parts):
-            try:
-                if len(p) > 1 and (not p[0] or p[0][-1].isspace()):
-                    raise KeyError
-                out.append(head + b"".join(map(self.cache.__getitem__, p[1:])))
-            except KeyError:  # white space beside a space
-                out.append(b"".join(self._encode(re.split(r"(?<=\S)(?= \S)", " ".join(p)))))
-        return out
+        self.library, self.cached = Tokenizer.from_file(path), cached
+        about = json.loads(self.library.to_str())
+        steps = about["pre_tokenizer"] or {}
+        self.plain = not about["normalizer"] and (steps.get("type"), steps.get("use_regex"), steps.get("add_prefix_space")) == ("ByteLevel", True, False)
+        self.special = [token["content"] for token in about["added_tokens"]]
+        # The vocabulary writes printable bytes as themselves and the others as the characters from U+0100 on.
+        shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        hidden = [b for b in range(256) if b not in shown]
+        self.letters = str.maketrans({**{chr(b): chr(b) for b in shown}, **{chr(b): chr(256 + i) for i, b in enumerate(hidden)}})
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= self.cached:
+            self.clear()
+        found = self.library.model.tokenize(piece.encode().decode("latin-1").translate(self.letters))
+        self[piece] = ids = array("I", [token.id for token in found]).tobytes()
+        return ids
+
+    def encode(self, text: str | None) -> bytes:
+        """A text's ids as little-endian unsigned 32-bit integers; a null text has none."""
+        text = text or ""
+        if self.plain and _SETTLED.fullmatch(text) and not any(special in text for special in self.special):
+            return b"".join(map(self.__getitem__, _PIECES.findall(text)))
+        return array("I", self.library.encode(text, add_special_tokens=False).ids).tobytes()
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(path: str) -> WordTokenizer:
-    return WordTokenizer(path)
+def _tokenizer(path: str) -> CachedTokenizer:
+    return CachedTokenizer(path)
 
 
 def _blocks(path: str, end_id: int, block_tokens: int):
@@ -158,15 +152,18 @@ def _blocks(path: str, end_id: int, block_tokens: int):
                 "block": encode_block(np.frombuffer(b"".join(data), np.uint32))}], schema=_SCHEMA)
 
         for batch in split_small(batches):
-            for doc_id, text in zip(batch.column(0).to_pylist(), tokenizer.encode(batch.column(1).to_pylist())):
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 ids.append(doc_id)
-                data.append(text + end)
+                data.append(tokenizer.encode(text) + end)
                 size += len(data[-1]) // 4
                 if size >= block_tokens:
                     yield block()
                     at, ids, data, size = at + size, [], [], 0
         if ids:
             yield block()
+        # The worker may stay idle beside later stages, so it gives its memory back.
+        tokenizer.clear()
+        pa.default_memory_pool().release_unused()
     return run
 
 
