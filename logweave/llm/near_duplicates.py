@@ -8,8 +8,9 @@ whole band of bins share a bucket.
 No bucket is expanded into pairs. The documents of all buckets that have the same smallest
 document form its star. One task compares a star on the full shingle sets: first a central document with
 all others, then only those that stayed apart, each through an inverted index of the star. It
-returns a spanning forest, at most one link per document. Large stars are dealt out as pairs of
-blocks, so a task's size is bounded and no pair of a bucket is left out.
+returns a spanning forest, at most one link per document. Large stars are dealt out in blocks, each with a copy of
+the star's own document. Only documents that are not joined with it, directly or through others, are compared with the
+other blocks too. So a task's size is bounded, no pair of a bucket is left out, and a cluster's texts are not copied.
 """
 
 from __future__ import annotations
@@ -141,22 +142,62 @@ def spanning_links(text: np.ndarray, hashes: np.ndarray, n: int, percent: int) -
 
 
 def _star_links(width: int, percent: int):
-    def run(star: pa.Table) -> pa.Table:
-        star = star.combine_chunks()
-        ids, texts, hashes, base = star.column("doc_id").to_numpy(), [], [], 0
-        for words in words_of(star.column("text").combine_chunks(), lower=True):
+    """Links (star, a, b) of a block, and a row without b for each document that is not joined with the star's own
+    while the star has other blocks."""
+    def run(block: pa.Table) -> pa.Table:
+        block = block.combine_chunks()
+        star, blocks = block.column("star")[0].as_py(), block.column("blocks")[0].as_py()
+        ids, texts, hashes, base = block.column("doc_id").to_numpy(), [], [], 0
+        for words in words_of(block.column("text").combine_chunks(), lower=True):
             text, found = _shingles(words, width)
             texts.append(text + base)
             hashes.append(found)
             base += len(words.first) - 1
         links = spanning_links(np.concatenate(texts), np.concatenate(hashes), len(ids), percent)
         pairs = np.array(links, dtype=np.int64).reshape(-1, 2)
-        return pa.table({"a": ids[pairs[:, 0]], "b": ids[pairs[:, 1]]})
+        apart = []
+        if blocks > 1:
+            forest = _Forest(len(ids))
+            for i, j in links:
+                forest.join(i, j)
+            centre = forest.root(int(np.argmax(ids == star)))
+            apart = [i for i in range(len(ids)) if forest.root(i) != centre]
+        return pa.table({"star": pa.array([star] * (len(pairs) + len(apart)), pa.int64()),
+                         "a": np.concatenate([ids[pairs[:, 0]], ids[np.array(apart, np.int64)]]),
+                         "b": pa.array([*ids[pairs[:, 1]].tolist(), *[None] * len(apart)], pa.int64())})
     return run
 
 
+def _links_of_stars(stars: DataFrame, sketches: DataFrame, texts: DataFrame, width: int, percent: int, block_documents: int) -> DataFrame:
+    """Links (a, b) that join all similar documents of each star, from its members (star, doc_id)."""
+    def blocks_of(members: DataFrame, name: str) -> DataFrame:
+        return (members.join(sketches.select("doc_id", "n_bytes"), "doc_id").groupBy("star")
+                .agg(F.greatest(F.ceil(F.count("*") / block_documents), F.ceil(F.sum("n_bytes") / BLOCK_BYTES)).cast("int").alias(name))
+                .select(F.expr("star ^ 0").alias("star"), name))
+
+    columns, links = ["star", "doc_id", "text", "blocks"], "star long, a long, b long"
+    placed = (stars.join(texts, "doc_id").filter("text is not null").join(blocks_of(stars, "blocks"), "star").select(*columns)
+              .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")))
+    # Blocks are grouped by one combined key, or all blocks of a star would stay in the task that has the star.
+    every = F.sequence(F.lit(0), F.col("blocks") - 1)
+    found = (placed.withColumn("block", F.explode(F.when(F.col("doc_id") == F.col("star"), every).otherwise(F.array("block"))))
+             .groupBy(F.concat_ws(":", "star", "block")).applyInArrow(_star_links(width, percent), links).checkpoint())
+    apart = found.filter("b is null").select("star", F.col("a").alias("doc_id"))
+    if apart.isEmpty():
+        return found.select("a", "b")
+    lots = blocks_of(apart, "lots")
+    members = placed.join(lots, "star").withColumn("lot", F.explode(F.sequence(F.lit(0), F.col("lots") - 1)))
+    strays = (placed.join(apart.withColumnsRenamed({"star": "s", "doc_id": "d"}), F.expr("star = s and doc_id = d")).join(lots, "star")
+              .withColumn("lot", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("lots")).cast("int"))
+              .withColumn("other", F.explode(every)).filter("other != block").withColumn("block", F.col("other")))
+    more = (members.select(*columns, "block", "lot").unionByName(strays.select(*columns, "block", "lot"))
+            .groupBy(F.concat_ws(":", "star", "lot", "block")).applyInArrow(_star_links(width, percent), links))
+    return found.unionByName(more).filter("b is not null").select("a", "b")
+
+
 def near_duplicate_components(documents: DataFrame, width: int = 5, percent: int = 80,
-                              bands: int = BANDS, bins_per_band: int = BINS_PER_BAND) -> DataFrame:
+                              bands: int = BANDS, bins_per_band: int = BINS_PER_BAND,
+                              block_documents: int = BLOCK_DOCUMENTS) -> DataFrame:
     """Components of documents linked by similar shingle sets:
     (doc_id, n_shingles, component_id, kept).
 
@@ -179,17 +220,7 @@ def near_duplicate_components(documents: DataFrame, width: int = 5, percent: int
     buckets = (members.groupBy("bucket").agg(F.min("doc_id").alias("star"), F.max("doc_id").alias("last"))
                .filter("star < last").select(F.expr("bucket ^ 0").alias("bucket"), "star"))
     stars = members.join(buckets, "bucket").select("star", "doc_id").distinct()
-    placed = stars.join(texts, "doc_id").select("star", "doc_id", "text").filter("text is not null")
-    sizes = (stars.join(sketches.select("doc_id", "n_bytes"), "doc_id").groupBy("star")
-             .agg(F.greatest(F.ceil(F.count("*") / BLOCK_DOCUMENTS), F.ceil(F.sum("n_bytes") / BLOCK_BYTES))
-                  .cast("int").alias("blocks")))
-    mine = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    pairs = (placed.join(sizes.select(F.expr("star ^ 0").alias("star"), "blocks"), "star")
-             .withColumn("mine", mine)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("star", F.least("mine", "other").alias("low"), F.greatest("mine", "other").alias("high"),
-                     "doc_id", "text"))
-    links = pairs.groupBy("star", "low", "high").applyInArrow(_star_links(width, percent), "a long, b long")
+    links = _links_of_stars(stars, sketches, texts, width, percent, block_documents)
     components = connected_components(links, "a", "b")
     named = (classes.join(components, F.col("class_id") == F.col("node"), "left")
              .select(*[F.expr(f"{c} ^ 0").alias(c) for c in same_set],
