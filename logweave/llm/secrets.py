@@ -39,13 +39,17 @@ BASE_KINDS = (
 OPAQUE = Kind("opaque", r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+", also=("[0-9]", "[A-Z]", "[a-z]"))
 LIVE_REPOSITORIES = 5
 
+# Appending copies an array, so starts are gathered in groups of 256 and the groups are joined at the end.
 _STARTS = """
 case when size({m}) = 0 then cast(array() as array<int>) else
-transform(array(split({text}, '{pattern}')), parts -> aggregate(sequence(0, size({m}) - 1),
-  named_struct('at', 0, 'out', cast(array() as array<int>)),
-  (t, i) -> named_struct('at', t.at + length(parts[i]) + length({m}[i]),
-                         'out', array_append(t.out, t.at + length(parts[i]))),
-  t -> t.out))[0] end
+transform(array(split({text}, '{pattern}')), parts -> aggregate(sequence(0, (size({m}) - 1) div 256),
+  named_struct('at', 0, 'out', cast(array() as array<array<int>>)),
+  (t, g) -> aggregate(sequence(int(g * 256), int(least(g * 256 + 255, size({m}) - 1))),
+    named_struct('at', t.at, 'out', cast(array() as array<int>)),
+    (u, i) -> named_struct('at', u.at + length(parts[i]) + length({m}[i]),
+                           'out', array_append(u.out, u.at + length(parts[i]))),
+    u -> named_struct('at', u.at, 'out', array_append(t.out, u.out))),
+  t -> flatten(t.out)))[0] end
 """
 
 
