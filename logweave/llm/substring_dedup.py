@@ -136,7 +136,8 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW, kmer: int = KME
                .select("doc_id", "text", "branching")
                .mapInArrow(_windows(window), "doc_id long, start int, window long"))
     firsts = (windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-              .filter("first < last").select("window", "first"))
+              # A computed key: the join shuffles anew, and Spark can split the rows of a very frequent window.
+              .filter("first < last").select(F.expr("window ^ 0").alias("window"), "first"))
     single = windows.join(firsts, "window").filter("first < doc_id").select("doc_id", "start", F.lit(1).alias("n"))
     return per_text.select("doc_id", F.inline("plain")).unionByName(single)
 
