@@ -110,11 +110,11 @@ def mix_sources(documents: DataFrame, levels: dict[str, Column], tokens: Column,
             .select("row", "a.mix_epoch", "mix_tokens"))
 
 
-def mix_corpus(documents: DataFrame) -> DataFrame:
+def mix_corpus(documents: DataFrame, long_chars: int = 6000) -> DataFrame:
     """Mix documents of columns doc_id, text, lang and source to smoothed weights of length class,
-    language and source. Texts of 6,000 characters or more are a domain of their own."""
+    language and source. Texts of ``long_chars`` characters or more are a domain of their own."""
     words = F.size(word_array(F.col("text")))
-    domain = F.when(F.length("text") >= 6000, "long").otherwise("short")
+    domain = F.when(F.length("text") >= long_chars, "long").otherwise("short")
     return mix_sources(documents, {"domain": domain, "lang": F.col("lang"), "source": F.col("source")}, words)
 
 

@@ -7,6 +7,7 @@ probability. All weights are learned from labelled pages.
 
 Pages seldom come with labels, so ``labelled_pages`` makes them: it takes the blocks of pages whose
 own markup tells articles from the rest, and sets them into many other layouts, where each block's label is known.
+Where few pages have such markup, made-up articles join them.
 """
 
 from __future__ import annotations
@@ -86,7 +87,7 @@ class PageTree(HTMLParser):
             self._close_to(_ENDS.get(tag, set()), _HOLDERS.get(tag, set()))
             words = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", " ".join(
                 v for k, v in attrs if v and k in ("class", "id", "role"))).lower())
-            self.open.append((tag, self._add([f"tag {tag}", *(f"class {w}" for w in words[:12])], None)))
+            self.open.append((tag, self._add([f"tag {tag}", *(f"class {w}" for w in words)], None)))
             self.dropped += tag in _DROPPED
             if not self.dropped:  # what is dropped leaves the text around it in one run
                 self.link, self.run = False, None
@@ -256,9 +257,22 @@ def _dressed(content: list[str], rest: list[str], rng: random.Random) -> str:
     return f"<html><head><title>{escape(content[0])}</title></head><body>{''.join(before)}{middle}{''.join(after)}</body></html>"
 
 
-def labelled_pages(pages: list[str], seed: int = 11) -> list[tuple[str, set[str]]]:
+#: What stands around made-up articles.
+AROUND = ["Home", "News", "About us", "Contact", "Products", "Sign in", "Read more", "Next page", "Related stories", "Privacy policy",
+          "Copyright 2020 The Example Company. All rights reserved.", "We use cookies to improve this site.", "Advertisement",
+          "Subscribe to our newsletter and never miss a story.", "Follow us", "Search", "Terms of use", "Most popular", "Back to top",
+          "Great article, thank you for sharing this with all of us!", "I do not agree with the second part, but it was worth the time."]
+
+
+def _made_up_article(rng: random.Random) -> list[str]:
+    """A title and paragraphs. Their words mean nothing, as the model only sees lengths, links and endings."""
+    words = lambda n: " ".join("".join(rng.choices("aeioulnrst", k=rng.randint(2, 9))) for _ in range(n)).capitalize()
+    return [words(rng.randint(2, 10)), *(words(rng.randint(4, 90)) + "." for _ in range(rng.randint(2, 9)))]
+
+
+def labelled_pages(pages: list[str], seed: int = 11, least: int = 50) -> list[tuple[str, set[str]]]:
     """Training pages with their content texts: those of ``pages`` that have an article or main
-    element, as they are and again in other layouts."""
+    element, as they are and again in other layouts. Made-up articles fill up to ``least`` of them."""
     rng, out, blocks = random.Random(seed), [], []
     surroundings = {name for tags, _ in SURROUNDINGS.values() for name in tags.split()} - {"div", "section", "ul", "ol"}
     names = {w for _, words in SURROUNDINGS.values() for w in re.findall("[a-z]+", words)} - {"more", "text", "side", "top"}
@@ -273,6 +287,7 @@ def labelled_pages(pages: list[str], seed: int = 11) -> list[tuple[str, set[str]
         if content:
             out.append((html, set(content)))
             blocks.append((content, [t for t, k in zip(page.text, inside) if t and k < 1]))
+    blocks += [(_made_up_article(rng), AROUND) for _ in range(least - len(blocks))]
     rest = [t for _, other in blocks for t in other] or ["Menu"]
     rest += [t for content, _ in blocks for t in content[1:3]]  # comments and adverts read like articles
     for content, _ in blocks * LAYOUTS:

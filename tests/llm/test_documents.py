@@ -11,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from logweave.llm import (
     decontamination, language_id, line_dedup, mixing, near_duplicates, page_text, quality_rules, secrets,
@@ -88,8 +89,8 @@ def test_short_repeats_go_if_long_or_whole(spark):
     assert got == rows | {2: "c\n\nd", 4: "", 6: "", 7: "", 9: "i", 11: "l\nm"}
 
 
-@pytest.mark.parametrize(("width", "percent"), [(3, 85), (5, 80)])
-def test_near_duplicate_components(documents, texts, width, percent):
+@pytest.mark.parametrize(("width", "percent", "block"), [(3, 85, 1024), (5, 80, 1024), (3, 85, 3), (3, 60, 2)])
+def test_near_duplicate_components(documents, texts, width, percent, block):
     sets = {}
     for i, t in texts.items():
         w = (t or "").lower().split()
@@ -100,7 +101,7 @@ def test_near_duplicate_components(documents, texts, width, percent):
         if both and 100 * both >= percent * len(sets[a] | sets[b]) and name[a] != name[b]:
             low, high = sorted((name[a], name[b]))
             name = {k: low if v == high else v for k, v in name.items()}
-    got = near_duplicates.near_duplicate_components(documents, width, percent).collect()
+    got = near_duplicates.near_duplicate_components(documents, width, percent, block_documents=block).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == {
         i: (len(s), name[i], name[i] == i) for i, s in sets.items()}
     kept = near_duplicates.drop_near_duplicates(documents)
@@ -137,7 +138,7 @@ def test_mix_takes_seeded_prefixes(documents):
 
 def test_token_files_round_trip(documents, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    library, at = token_files.WordTokenizer(path).library, 0
+    library, at = Tokenizer.from_file(path), 0
     got = {r.doc_id: tuple(r)[1:] for r in token_files.tokenize_corpus(documents, path).collect()}
     for i in sorted(texts):
         ids = np.array([*library.encode(texts[i] or "", add_special_tokens=False).ids, 2], np.uint32)
@@ -148,18 +149,15 @@ def test_token_files_round_trip(documents, texts):
     assert len(block) == 3000 and (block.read(511, 2049) == ids[511:2049]).all()
 
 
-def test_word_cache_agrees_with_the_library():
-    own = token_files.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    odd = ["", " ", "a  b", " a b", "a b ", "a \n b", "it's 12 3a", "é\x1c b", "a　 b", "<|endoftext|> x", "a Ġb Ġ c"]
-    assert own.encode(odd) == own._encode(odd)
-
-
-def test_word_cache_survives_turnover(texts):
+@pytest.mark.parametrize("cached", [3, 300_000])
+def test_cached_ids_are_the_librarys(texts, cached):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    own, whole = token_files.WordTokenizer(path, cached_words=5), list(texts.values())
-    expected = [np.array(x.ids, np.uint32).tobytes()
-                for x in own.library.encode_batch_fast([t or "" for t in whole], add_special_tokens=False)]
-    assert [own.encode([t])[0] for t in whole] == expected
+    own, library, rng = token_files.CachedTokenizer(path, cached), Tokenizer.from_file(path), random.Random(9)
+    odd = ["", " ", "a  b", " a b", "a b ", "a \n b", "it's 12 3a we'll'll 'Re", "é\x1c b", "a\u3000 b", "a <|endoftext|> b", "x<|endoftext|>", "a Ġb Ġ c",
+           "x² ½ _a_ __ 1_2", "\xa0a\x85\xa0b \xad", "“a” — b… \U0001F600 c", "ªº 中文 ٣", *(t or "" for t in texts.values()),
+           *("".join(map(chr, (rng.choice([rng.randrange(0x250), rng.randrange(128), 32, 39, 0x2019]) for _ in range(300)))) for _ in range(400))]
+    assert [own.encode(t) for t in odd] == [np.array(library.encode(t, add_special_tokens=False).ids, np.uint32).tobytes() for t in odd]
+    assert own.encode(None) == b"" and len(own) <= cached
 
 
 def test_text_statistics_and_learned_rules(spark, documents, texts):
