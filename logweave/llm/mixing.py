@@ -19,6 +19,8 @@ from logweave.sources.tables import read_table
 
 SLICES = 4096
 MAX_EPOCHS = 2
+#: Up to this many leaves and epochs, tables with a row for each are sent to every executor.
+BROADCAST_LEAVES = 50_000
 
 
 def fill(budget: float, nodes: Sequence[tuple[float, float]]) -> list[float]:
@@ -63,7 +65,7 @@ def leaf_budgets(tokens: dict[tuple, int], budget: float, weight: Callable[[tupl
 
 def mix_sources(documents: DataFrame, levels: dict[str, Column], tokens: Column, budget_share: float = 1.0,
                 weight: Callable[[tuple, int], float] = lambda path, n: n ** 0.7,
-                max_epochs: int = MAX_EPOCHS, seed: int = 42) -> DataFrame:
+                max_epochs: int = MAX_EPOCHS, seed: int = 42, broadcast_leaves: int = BROADCAST_LEAVES) -> DataFrame:
     """The chosen documents: (row, mix_epoch, mix_tokens), row a struct of all their columns.
 
     ``levels`` names the tree's groups from the root down; a null group is a group of its own. The budget
@@ -71,7 +73,8 @@ def mix_sources(documents: DataFrame, levels: dict[str, Column], tokens: Column,
     of 0.7, which favours small groups. In every epoch a leaf uses its documents in another seeded
     order of doc_id and text, and a document comes back only in a later epoch. The prefix ends before the
     document that would pass the leaf's budget. Rows that are equal in doc_id and text stand or fall
-    together; documents without tokens stay, once. The driver holds one number for each leaf.
+    together; documents without tokens stay, once. The driver holds one number for each leaf. With more than
+    ``broadcast_leaves`` leaves and epochs, joins with them are left to Spark.
     """
     names = [f"level_{i}" for i in range(len(levels))]
     rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"),
@@ -85,8 +88,10 @@ def mix_sources(documents: DataFrame, levels: dict[str, Column], tokens: Column,
               if epoch == 0 or n > epoch * total[path]]
     schema = ", ".join(f"{n} {rows.schema[n].dataType.simpleString()}" for n in names)
     plan = rows.sparkSession.createDataFrame(epochs, f"{schema}, mix_epoch int, budget long")
+    # The plan, the cuts and the ends each have at most one row for a leaf and epoch.
+    small = F.broadcast if len(epochs) <= broadcast_leaves else lambda leaves: leaves
     same_leaf = lambda a, b: [F.col(f"a.{n}").eqNullSafe(F.col(f"b.{n}")) for n in names]
-    placed = (rows.alias("a").join(F.broadcast(plan).alias("b"), same_leaf("a", "b"))
+    placed = (rows.alias("a").join(small(plan).alias("b"), same_leaf("a", "b"))
               .select("a.*", "b.mix_epoch", "b.budget").withColumn("place", order(F.col("mix_epoch"))))
     slice_of = F.shiftright("place", 64 - (SLICES - 1).bit_length())
     leaf = [*names, "mix_epoch"]
@@ -97,15 +102,15 @@ def mix_sources(documents: DataFrame, levels: dict[str, Column], tokens: Column,
                                 F.first("budget").alias("budget")))
     # Within the slice where a budget ends, the first document over it and its place.
     at_cut = (placed.select(*leaf, "place", "mix_tokens", slice_of.alias("slice")).alias("a")
-              .join(F.broadcast(cuts).alias("b"), [*same_leaf("a", "b"), F.expr("a.mix_epoch = b.mix_epoch"),
-                                                   F.expr("a.slice = b.slice")])
+              .join(small(cuts).alias("b"), [*same_leaf("a", "b"), F.expr("a.mix_epoch = b.mix_epoch"),
+                                             F.expr("a.slice = b.slice")])
               .groupBy(*[F.col(f"a.{n}").alias(n) for n in leaf], "a.place", "before", "budget")
               .agg(F.sum("mix_tokens").alias("n")))
     inside = Window.partitionBy(*leaf).orderBy("place")
     ends = (at_cut.withColumn("to", F.col("before") + F.sum("n").over(inside)).filter("to > budget")
             .groupBy(*leaf).agg(F.min("place").alias("end")))
     return (placed.alias("a")
-            .join(F.broadcast(ends).alias("b"), [*same_leaf("a", "b"), F.expr("a.mix_epoch = b.mix_epoch")], "left")
+            .join(small(ends).alias("b"), [*same_leaf("a", "b"), F.expr("a.mix_epoch = b.mix_epoch")], "left")
             .filter("b.end is null or a.place < b.end or (a.mix_tokens = 0 and a.mix_epoch = 0)")
             .select("row", "a.mix_epoch", "mix_tokens"))
 
