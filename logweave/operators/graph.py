@@ -12,12 +12,13 @@ def _least_neighbour(links: DataFrame, node: str, other: str) -> DataFrame:
     """Each link with the smallest node among its ``node``'s neighbours and the node itself.
 
     The minimum comes back under a computed key, so that the join shuffles both sides anew and
-    adaptive execution can split the links of a node that has very many.
+    adaptive execution can split the links of a node that has very many. Sorted sides are merged:
+    small minima would be broadcast anew in each round, and all of that lies in the driver's memory.
     """
     least = (links.groupBy(node).agg(F.min(other).alias("m"))
              .select(F.concat(F.col(node).cast("string"), F.lit("")).cast(links.schema[node].dataType).alias(node),
                      F.least(node, "m").alias("least")))
-    return links.join(least, node)
+    return links.join(least.hint("merge"), node)
 
 
 def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:

@@ -136,6 +136,23 @@ def _deletions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                               pa.array([h.to_bytes(16) for h in hashes], pa.binary())], ["keyword", "place", "rest"])
 
 
+def _first_neighbours(rests: DataFrame) -> DataFrame:
+    """Each word's first neighbour, if that comes before the word itself: (word, first).
+
+    These joins merge sorted rows. There is a rest for every character of every keyword, so broadcasts would weigh on the
+    driver's memory.
+    """
+    first = rests.groupBy("rest", "place").agg(F.min("word").alias("first"))
+    replaced = rests.filter("place >= 0").join(first.select(F.col("rest").alias("r"), F.expr("place + 0").alias("p"), "first").hint("merge"),
+                                               F.expr("rest = r and place = p")).select("word", "first")
+    whole = rests.filter("place = -1").select("rest", F.col("word").alias("shorter"))
+    longer = first.filter("place >= 0").groupBy("rest").agg(F.min("first").alias("first"))
+    inserted = whole.join(longer.hint("merge"), "rest").select(F.col("shorter").alias("word"), "first")
+    deleted = rests.filter("place >= 0").join(whole.hint("merge"), "rest").select("word", F.col("shorter").alias("first"))
+    return (replaced.unionByName(inserted).unionByName(deleted).filter("first < word")
+            .groupBy("word").agg(F.min("first").alias("first")))
+
+
 def keyword_spelling_groups(search: DataFrame) -> DataFrame:
     """Keywords led to a more common spelling that is one typing error away: (keyword, searches, correction, group_keyword).
 
@@ -151,22 +168,14 @@ def keyword_spelling_groups(search: DataFrame) -> DataFrame:
     counted = (raw.select(normalized_keyword(F.col("keyword")).alias("keyword"), "n").filter("keyword <> ''")
                .groupBy("keyword").agg(F.sum("n").alias("searches")).checkpoint())
     rests = (counted.select("keyword").mapInArrow(_deletions, "keyword string, place int, rest binary")
-             .join(counted, "keyword").select("place", "rest", F.struct((-F.col("searches")).alias("o"), "keyword").alias("word")).checkpoint())
-    first = rests.groupBy("rest", "place").agg(F.min("word").alias("first"))
-    replaced = rests.filter("place >= 0").join(first.select(F.col("rest").alias("r"), F.expr("place + 0").alias("p"), "first"),
-                                               F.expr("rest = r and place = p")).select("word", "first")
-    whole = rests.filter("place = -1").select("rest", F.col("word").alias("shorter"))
-    longer = first.filter("place >= 0").groupBy("rest").agg(F.min("first").alias("first"))
-    inserted = whole.join(longer, "rest").select(F.col("shorter").alias("word"), "first")
-    deleted = rests.filter("place >= 0").join(whole, "rest").select("word", F.col("shorter").alias("first"))
-    corrected = (replaced.unionByName(inserted).unionByName(deleted).filter("first < word")
-                 .groupBy("word").agg(F.min("first").alias("first")).checkpoint())
+             .join(counted.hint("merge"), "keyword").select("place", "rest", F.struct((-F.col("searches")).alias("o"), "keyword").alias("word")).checkpoint())
+    corrected = _first_neighbours(rests).checkpoint()
     # Corrections always lead to earlier keywords, so each group ends at its first one. Its order is written into the name.
     name = "concat(lpad(9223372036854775807 + {0}.o, 19, '0'), {0}.keyword)"
     groups = connected_components(corrected.selectExpr(f"{name.format('word')} as a", f"{name.format('first')} as b"), "a", "b")
     groups = groups.select(F.expr("substring(node, 20)").alias("keyword"), F.expr("substring(component, 20)").alias("group_keyword"))
-    return (counted.join(corrected.select("word.keyword", F.col("first.keyword").alias("correction")), "keyword", "left")
-            .join(groups, "keyword", "left")
+    return (counted.join(corrected.select("word.keyword", F.col("first.keyword").alias("correction")).hint("merge"), "keyword", "left")
+            .join(groups.hint("merge"), "keyword", "left")
             .select("keyword", "searches", "correction", F.coalesce("group_keyword", "keyword").alias("group_keyword")))
 
 

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from logweave.operators.graph import _least_neighbour
 from logweave.plans import keywords
 from logweave.sources.tables import read_table
 from tests.conftest import data_root
@@ -100,3 +101,21 @@ def test_spelling_groups_of_the_tables(spark, scale):
     counted = (read_table(spark, tables, "search_log").select(normalized_keyword(F.col("keyword")).alias("k"))
                .filter("k <> ''").groupBy("k").count())
     _check_spelling(keywords.keyword_spelling_groups_from_tables(spark, tables).collect(), {r[0]: r[1] for r in counted.collect()})
+
+
+def test_rests_of_keywords_are_not_broadcast(spark):
+    rests = spark.createDataFrame([(-1, "ab", (-2, "ab")), (1, "a", (-2, "ab")), (-1, "a", (-1, "a")), (1, "a", (-1, "ac"))],
+                                  "place int, rest string, word struct<o:long,keyword:string>")
+    found = keywords._first_neighbours(rests)
+    assert sorted((r.word.keyword, r.first.keyword) for r in found.collect()) == [("a", "ab"), ("ac", "ab")]
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_spelling_groups_broadcast_nothing(spark):
+    rows = spark.createDataFrame([("film",)] * 3 + [("flim",), ("films",), ("filmss",)], "keyword string")
+    groups = keywords.keyword_spelling_groups(rows)
+    assert {r.keyword: r.group_keyword for r in groups.collect()} == {"film": "film", "flim": "flim", "films": "film", "filmss": "film"}
+    links = spark.createDataFrame([(2, 1), (3, 2)], "u int, v int")
+    for df in (groups, _least_neighbour(links, "u", "v")):
+        df.collect()
+        assert "Broadcast" not in df._jdf.queryExecution().executedPlan().toString()
