@@ -1,9 +1,12 @@
 """Readers of daily files on odd content."""
 
+import gzip
+
 import pytest
 from pyspark.errors import AnalysisException
 
 from logweave.plans.ads import split_tracking
+from logweave.sources import files
 from logweave.sources.files import read_document_store, read_view_json_days
 from logweave.sources.tables import read_table
 from tests.conftest import data_root
@@ -62,3 +65,19 @@ def test_named_sheets_are_read_in_one_pass(tmp_path):
     content = (tmp_path / "book.xlsx").read_bytes()
     assert list(decode_workbook("x", content, ["c", "a", "missing"])) == [("x", "a", 2, {"a1": "a2"}), ("x", "c", 2, {"c1": "c2"})]
     assert [row[1] for row in decode_workbook("x", content)] == ["a"]
+
+
+@pytest.mark.parametrize("limit", [1 << 20, 6])
+def test_small_and_large_text_files_give_the_same_lines(spark, tmp_path, monkeypatch, limit):
+    # Made-up contents, some of them no valid UTF-8.
+    contents = {"a": b"", "b": b"\n", "c": b"one\r\ntwo\rthree\n\nfive", "d": b"\xef\xbb\xbfmark\n\n", "e": b"\xff\x85 x\n\xe1\xba\xa1\r",
+                "f": b"\xef\xbb\xbf", "g": b"a\x0bb\xe2\x80\xa8c\r\n"}
+    for name, data in contents.items():
+        (tmp_path / f"{name}.txt").write_bytes(data)
+    (tmp_path / "packed.txt.gz").write_bytes(gzip.compress(b"p\nq"))
+    monkeypatch.setattr(files, "_SMALL_FILE", limit)
+    read = files.read_text_lines(spark, str(tmp_path), "*.txt*")
+    plain = spark.read.text(str(tmp_path)).selectExpr("_metadata.file_name", "value")
+    rows = [sorted((r[0], bytes(r[1])) for r in df.selectExpr("file_name", "cast(value as binary)").collect()) for df in (read, plain)]
+    assert rows[0] == rows[1] and len(rows[0]) == 13
+    assert "binaryFile" in read._jdf.queryExecution().executedPlan().toString()
