@@ -58,8 +58,9 @@ def shared_searchers(searched: DataFrame, least: int = 3) -> DataFrame:
 
 def _both_ways(pairs: DataFrame) -> DataFrame:
     """Every pair seen from either keyword: (keyword, related, shared, users, related_users)."""
-    turned = pairs.select(F.col("b").alias("keyword"), F.col("a").alias("related"), "shared", F.col("b_users").alias("users"), F.col("a_users").alias("related_users"))
-    return pairs.toDF("keyword", "related", "shared", "users", "related_users").unionByName(turned)
+    names = ["keyword", "related", "shared", "users", "related_users"]
+    sides = [["a", "b", "shared", "a_users", "b_users"], ["b", "a", "shared", "b_users", "a_users"]]
+    return pairs.select(F.inline(F.array(*[F.struct(*[F.col(c).alias(n) for c, n in zip(side, names)]) for side in sides])))
 
 
 def related_keywords(searched: DataFrame, least: int = 3, top: int = 10) -> DataFrame:
@@ -78,6 +79,22 @@ def related_keywords_from_tables(spark: SparkSession, tables_dir: str) -> DataFr
                                               read_table(spark, tables_dir, "test_account")).checkpoint())
 
 
+def _summed_shares(searched: DataFrame, nearest: DataFrame) -> DataFrame:
+    """For each user the neighbours of their keywords that they have not searched, with the sum of the shares: (user_id, keyword, score).
+
+    A keyword's neighbours travel to its users as one list, and equal lists follow one another, so they pack well. They
+    are only spread and added up there. The keyword itself goes along without a share: whoever is sent it has searched it.
+    """
+    near = (nearest.groupBy(F.concat("keyword", F.lit("")).alias("keyword"))
+            .agg(F.collect_list(F.struct(F.col("related").alias("keyword"), "share")).alias("near")))
+    itself = F.array(F.struct("keyword", F.lit(None).cast("double").alias("share")))
+    parts = searched.count() // 100_000 + searched.sparkSession.sparkContext.defaultParallelism
+    return (searched.join(near.hint("merge"), "keyword").select("user_id", F.concat("near", itself).alias("near"))
+            .repartition(parts, "user_id").select("user_id", F.inline("near")).groupBy("user_id", "keyword")
+            .agg(F.round(F.sum("share"), 9).alias("score"), F.bool_or(F.col("share").isNull()).alias("known"))
+            .filter("not known").drop("known"))
+
+
 def recommended_keywords(searched: DataFrame, top: int = 10, neighbours: int = 30, least: int = 3) -> DataFrame:
     """``top`` keywords for every user that they have not searched: (user_id, rank, keyword, score).
 
@@ -89,9 +106,7 @@ def recommended_keywords(searched: DataFrame, top: int = 10, neighbours: int = 3
     pairs = _both_ways(shared_searchers(searched, least)).withColumn("share", F.col("shared") / (F.col("users") + 5))
     nearest = Window.partitionBy("keyword").orderBy(F.desc("share"), "related")
     pairs = pairs.withColumn("place", F.row_number().over(nearest)).filter(F.col("place") <= neighbours)
-    scored = (searched.join(pairs.select(F.concat("keyword", F.lit("")).alias("keyword"), "related", "share"), "keyword")
-              .groupBy("user_id", F.col("related").alias("keyword")).agg(F.round(F.sum("share"), 9).alias("score"))
-              .join(searched, ["user_id", "keyword"], "left_anti"))
+    scored = _summed_shares(searched, pairs)
     best = Window.partitionBy("user_id").orderBy(F.desc("score"), "popularity", "keyword")
     scored = (scored.withColumn("popularity", F.lit(0).cast("long")).withColumn("rank", F.row_number().over(best))
               .filter(F.col("rank") <= top).checkpoint())

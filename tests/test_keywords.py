@@ -103,6 +103,16 @@ def test_spelling_groups_of_the_tables(spark, scale):
     _check_spelling(keywords.keyword_spelling_groups_from_tables(spark, tables).collect(), {r[0]: r[1] for r in counted.collect()})
 
 
+def test_neighbours_reach_users_in_one_shuffle(spark):
+    searched = spark.createDataFrame([("a", "x"), ("a", "y"), ("b", "x"), ("c", "z")], "user_id string, keyword string")
+    nearest = spark.createDataFrame([("x", "y", 0.5), ("y", "x", 0.25), ("x", "w", 0.125), ("y", "w", 0.5), ("w", "x", 0.5)],
+                                    "keyword string, related string, share double")
+    summed = keywords._summed_shares(searched, nearest)
+    assert sorted(map(tuple, summed.collect())) == [("a", "w", 0.625), ("b", "w", 0.125), ("b", "y", 0.5)]
+    plan = summed._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("Exchange hashpartitioning(user_id") == 1
+
+
 def test_rests_of_keywords_are_not_broadcast(spark):
     rests = spark.createDataFrame([(-1, "ab", (-2, "ab")), (1, "a", (-2, "ab")), (-1, "a", (-1, "a")), (1, "a", (-1, "ac"))],
                                   "place int, rest string, word struct<o:long,keyword:string>")
