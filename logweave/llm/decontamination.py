@@ -114,9 +114,12 @@ def find_leaked_items(documents: DataFrame, items: DataFrame, window: int = WIND
                              F.expr("cast(array() as array<string>)").alias("items"))
     for i in range(groups):
         group = [tuple(r) for r in texts.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(groups)) == i).collect()]
-        found = found.mapInArrow(_scan(group, window), f"doc_id long, text string, {_FOUND}")
-    return found.mapInArrow(_offsets, "doc_id long, n_words long, n_hit long, items array<string>, "
-                                      "spans array<struct<start:int,stop:int>>")
+        scan = _scan(group, window)
+        if i < groups - 1:
+            found = found.mapInArrow(scan, f"doc_id long, text string, {_FOUND}")
+    # Each step in Python takes a worker of its own beside every task, so the last scan also finds the offsets.
+    return found.mapInArrow(lambda batches: _offsets(scan(batches)),
+                            "doc_id long, n_words long, n_hit long, items array<string>, spans array<struct<start:int,stop:int>>")
 
 
 def drop_leaked_documents(documents: DataFrame, items: DataFrame) -> DataFrame:

@@ -43,3 +43,11 @@ def test_leaks_equal_a_plain_search(spark, size, group_chars):
         inside = {i for s in leak.spans for i, w in enumerate(places) if s.start <= w.start() and w.end() <= s.stop}
         assert inside == hit
     assert any(r.n_hit for r in got.values())
+
+
+def test_items_of_one_group_take_one_step_in_python(spark):
+    documents = spark.createDataFrame([(1, "one two three"), (2, None)], "doc_id long, text string")
+    items = spark.createDataFrame([("a", "two three")], "item_id string, text string")
+    found = find_leaked_items(documents, items)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    assert {(r.doc_id, r.n_hit) for r in found.collect()} == {(1, 2), (2, 0)}
